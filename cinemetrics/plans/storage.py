@@ -26,10 +26,15 @@ from cinemetrics.sources.tables import read_movies, read_ratings, read_table, ta
 CLUSTER_BUCKETS = 64
 LIKE_THRESHOLD = exercise.LIKE_THRESHOLD
 
+# Part of every stored-table path; raised whenever a stored layout changes,
+# so that tables written by an older layout are never read as current.
+LAYOUT_VERSION = "v1"
+
 
 def source_tag(data_dir: str) -> str:
-    """Short stable tag of a source folder, used to name its stored tables."""
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    """Short stable tag of a source folder and layout version, naming its stored tables."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{LAYOUT_VERSION}-{digest}"
 
 
 # -- ingest -----------------------------------------------------------------
