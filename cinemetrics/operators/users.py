@@ -93,70 +93,69 @@ def user_sessions(ratings: DataFrame, gap: int = 1800) -> DataFrame:
 
     Skew-safe plan, with no window over all of one user's rows:
 
-    1. Reduce to distinct (user, time, film) with counts, so exact repeats
-       cost one row.
-    2. Cut time into slots of ``gap`` seconds.  A time starts a session iff
-       no earlier time of the user lies within ``gap`` before it, and that
-       earlier time can only sit in the same slot or the previous one.  So
-       a lag within each (user, slot) plus the last time of the user's
-       previous slot decides every start.
-    3. Each slot contributes one summary row (its last start, its first
-       time); a running max over these rows per user gives the session that
-       is still open when a slot begins.  The number of summary rows per
-       user is bounded by the time span divided by ``gap``, not by how many
-       ratings the user gave.
-    4. Every time is then labelled with its session start and the sessions
-       are aggregated, again with map-side partial aggregation.
+    1. Reduce to distinct (user, time, film) cells with counts; partial
+       aggregation before the shuffle collapses exact repeats, however many.
+    2. Cut time into slots of ``gap`` seconds and partition the cells by
+       (user, slot).  Within a slot, a cell starts a session when the
+       previous cell of the slot is more than ``gap`` earlier (equal times
+       have gap 0).  The first cell of a slot is decided by the last time
+       of the user's previous non-empty slot.
+    3. That last time, and the session still open when a slot begins, come
+       from a window per user over one summary row per slot; the number of
+       such rows is bounded by the time span divided by ``gap``, not by how
+       many ratings the user gave.
+    4. Each cell gets its session start (the latest start at or before it
+       in its slot, else the carried one) and sessions are aggregated.
+
+    Steps 2 to 4 run on the one (user, slot) partitioning; only the small
+    slot summaries and the final session rows are shuffled again.
     """
     base = ratings.where(F.col("user_id").isNotNull() & F.col("rating_timestamp").isNotNull())
-    cells = base.groupBy("user_id", "rating_timestamp", "movie_id").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    times = (
-        cells.groupBy("user_id", "rating_timestamp")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("slot", F.floor(F.col("rating_timestamp") / gap))
-    )
-    slot_last = times.groupBy("user_id", "slot").agg(
-        F.max("rating_timestamp").alias("prev_slot_last")
+    ts = F.col("rating_timestamp")
+    cells = (
+        base.withColumn("slot", F.floor(ts / gap))
+        .groupBy("user_id", "slot", "rating_timestamp", "movie_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .repartition("user_id", "slot")
     )
     in_slot = Window.partitionBy("user_id", "slot").orderBy("rating_timestamp")
-    flagged = (
-        times.join(
-            slot_last.withColumn("slot", F.col("slot") + 1), ["user_id", "slot"], "left"
-        )
-        .withColumn("prev", F.lag("rating_timestamp").over(in_slot))
-        .withColumn("prev", F.coalesce("prev", "prev_slot_last"))
-        .withColumn(
-            "start",
-            F.when(
-                F.col("prev").isNull() | (F.col("rating_timestamp") - F.col("prev") > gap),
-                F.col("rating_timestamp"),
-            ),
-        )
-    )
-    open_before = Window.partitionBy("user_id").orderBy("slot").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    slots = flagged.groupBy("user_id", "slot").agg(F.max("start").alias("last_start"))
-    carried = slots.select(
-        "user_id", "slot", F.max("last_start").over(open_before).alias("carried_start")
-    )
-    upto = Window.partitionBy("user_id", "slot").orderBy("rating_timestamp").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    labelled = (
-        flagged.join(carried, ["user_id", "slot"])
-        .withColumn(
-            "session_start",
-            F.coalesce(F.max("start").over(upto), F.col("carried_start")),
-        )
-        .select("user_id", "rating_timestamp", "session_start")
-    )
-    sessions = cells.join(labelled, ["user_id", "rating_timestamp"]).groupBy(
-        "user_id", "session_start"
-    )
-    return sessions.agg(
+    stepped = cells.withColumn("prev", F.lag("rating_timestamp").over(in_slot))
+    inner_start = F.col("prev").isNotNull() & (ts - F.col("prev") > gap)
+    slots = stepped.groupBy("user_id", "slot").agg(
+        F.min("rating_timestamp").alias("first_ts"),
+        F.max("rating_timestamp").alias("last_ts"),
+        F.max(F.when(inner_start, ts)).alias("inner_last_start"),
+    )
+    by_user = Window.partitionBy("user_id").orderBy("slot")
+    before = by_user.rowsBetween(Window.unboundedPreceding, -1)
+    prev_last = F.lag("last_ts").over(by_user)
+    opens = slots.select(
+        "user_id",
+        "slot",
+        "first_ts",
+        "inner_last_start",
+        (prev_last.isNull() | (F.col("first_ts") - prev_last > gap)).alias("first_starts"),
+    )
+    carried = opens.select(
+        "user_id",
+        "slot",
+        "first_ts",
+        "first_starts",
+        F.max(
+            F.coalesce("inner_last_start", F.when(F.col("first_starts"), F.col("first_ts")))
+        ).over(before).alias("carried_start"),
+    )
+    is_start = inner_start | (
+        (ts == F.col("first_ts")) & F.col("first_starts") & F.col("prev").isNull()
+    )
+    # A range frame includes every cell with the same time, so cells tied
+    # with a session's first cell see that start whatever their order.
+    upto = in_slot.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    labelled = stepped.join(carried, ["user_id", "slot"]).withColumn(
+        "session_start",
+        F.coalesce(F.max(F.when(is_start, ts)).over(upto), F.col("carried_start")),
+    )
+    return labelled.groupBy("user_id", "session_start").agg(
         F.max("rating_timestamp").alias("session_end"),
         F.sum("n").cast("long").alias("n_ratings"),
         F.count_distinct("movie_id").alias("n_movies"),

@@ -223,16 +223,31 @@ REPORT_SECTIONS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def write_report(
-    spark: SparkSession, data_dir: str, target_dir: str, fmt: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str,
+    fmt: str = "parquet",
+    parallel: int = 4,
 ) -> DataFrame:
     """Compute every section, store each as a table, return the manifest.
 
-    The manifest (section, n_rows) is counted from the stored tables.
+    Sections are independent jobs, so up to ``parallel`` of them are
+    submitted at once from separate threads and Spark's scheduler runs
+    their tasks side by side.  The manifest (section, n_rows) is counted
+    from the stored tables.
     """
-    parts = []
-    for section, job in REPORT_SECTIONS.items():
+    from concurrent.futures import ThreadPoolExecutor
+
+    def store(item):
+        section, job = item
         path = posixpath.join(target_dir, section)
         job(spark, data_dir).write.mode("overwrite").format(fmt).save(path)
+        return section, path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        stored_paths = list(pool.map(store, REPORT_SECTIONS.items()))
+    parts = []
+    for section, path in stored_paths:
         stored = spark.read.format(fmt).load(path)
         parts.append(
             stored.agg(F.count(F.lit(1)).alias("n_rows")).select(

@@ -199,19 +199,23 @@ def user_sessions(
     """Rating sessions per user over the stream; late rows merge sessions.
 
     Each batch stores its rows under (user bucket, batch id), replacing
-    that batch's earlier copy if it is replayed, then recomputes the
-    sessions of the user buckets it touched from all their stored rows
-    and replaces those buckets of the session table.  Sessions are
-    computed with the same skew-safe operator as the batch job, so the
-    final table equals the batch result whatever the arrival order.
+    that batch's earlier copy if it is replayed.  Then only the users in
+    the batch have their sessions recomputed, from their stored rows, with
+    the same skew-safe operator as the batch job; the session table's
+    touched buckets are rewritten with those sessions plus the unchanged
+    sessions of the other users in the same buckets.  The final table
+    equals the batch result whatever the arrival order.
     """
     cells_path = stream_folder(base, "cells")
     sessions_path = stream_folder(base, "sessions")
+    columns = ["user_id", "session_start", "session_end", "n_ratings", "n_movies"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*RATING_COLUMNS).withColumn(
-            layout.BUCKET, layout.bucket_of("user_id", SESSION_BUCKETS)
-        ).withColumn(VERSION, F.lit(batch_id).cast("long"))
+        rows = (
+            batch.select(*RATING_COLUMNS)
+            .withColumn(layout.BUCKET, layout.bucket_of("user_id", SESSION_BUCKETS))
+            .withColumn(VERSION, F.lit(batch_id).cast("long"))
+        )
         touched = [r[0] for r in rows.select(layout.BUCKET).distinct().collect()]
         if not touched:
             return
@@ -222,12 +226,24 @@ def user_sessions(
             .parquet(cells_path)
         )
         spark.catalog.refreshByPath(cells_path)
-        history = spark.read.parquet(cells_path).where(F.col(layout.BUCKET).isin(touched))
-        fresh = users.user_sessions(history.select(*RATING_COLUMNS), gap).withColumn(
-            layout.BUCKET, layout.bucket_of("user_id", SESSION_BUCKETS)
+        movers = rows.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+        history = (
+            spark.read.parquet(cells_path)
+            .where(F.col(layout.BUCKET).isin(touched))
+            .join(movers, "user_id", "left_semi")
         )
+        fresh = users.user_sessions(history.select(*RATING_COLUMNS), gap).select(*columns)
+        stored = read_if_exists(spark, sessions_path)
+        if stored is not None:
+            kept = (
+                stored.where(F.col(layout.BUCKET).isin(touched))
+                .join(movers, "user_id", "left_anti")
+                .select(*columns)
+            )
+            fresh = fresh.unionByName(kept)
         (
-            fresh.write.mode("overwrite")
+            fresh.withColumn(layout.BUCKET, layout.bucket_of("user_id", SESSION_BUCKETS))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(layout.BUCKET)
             .parquet(sessions_path)
@@ -238,7 +254,6 @@ def user_sessions(
     writer = stream.writeStream.foreachBatch(publish)
     run_until_caught_up(writer, stream_folder(base, "checkpoint"))
     stored = read_if_exists(spark, sessions_path)
-    columns = ["user_id", "session_start", "session_end", "n_ratings", "n_movies"]
     if stored is None:
         return users.user_sessions(spark.createDataFrame([], RATINGS), gap).select(*columns)
     return stored.select(*columns)
