@@ -12,6 +12,7 @@ remaining data too.  The key name and ``n`` are stored beside the data in a
 from __future__ import annotations
 
 import posixpath
+import struct
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from pyspark.sql import types as T
 LAYOUT_DIR = "_layout"
 BUCKET = "bucket"
 
+# Layout descriptions already read or written by this process, by path.
+_KNOWN_LAYOUTS: dict[str, tuple[str, int]] = {}
+
 
 def bucket_of(key: Column | str, n: int) -> Column:
     """Bucket number in ``0 .. n - 1`` of a BIGINT key.
@@ -61,16 +65,46 @@ def write_clustered(
     )
     meta.coalesce(1).write.mode("overwrite").json(posixpath.join(path, LAYOUT_DIR))
     spark.catalog.refreshByPath(path)
+    _KNOWN_LAYOUTS[path] = (key, n)
 
 
 def layout_of(spark: SparkSession, path: str) -> tuple[str, int]:
-    """(key name, bucket count) stored with a clustered table."""
+    """(key name, bucket count) stored with a clustered table.
+
+    Read once per process and path; a rewrite through :func:`write_clustered`
+    updates the remembered value.
+    """
+    if path in _KNOWN_LAYOUTS:
+        return _KNOWN_LAYOUTS[path]
     row = spark.read.schema("key string, buckets int").json(
         posixpath.join(path, LAYOUT_DIR)
     ).first()
     if row is None:
         raise ValueError(f"{path} holds no layout description")
-    return row["key"], int(row["buckets"])
+    _KNOWN_LAYOUTS[path] = (row["key"], int(row["buckets"]))
+    return _KNOWN_LAYOUTS[path]
+
+
+# Seed of Spark's xxhash64 SQL function.
+XXHASH64_SEED = 42
+
+
+def bucket_number(spark: SparkSession, value: int, n: int) -> int:
+    """Bucket of one key value, as :func:`bucket_of` computes it.
+
+    Spark's ``xxhash64`` of a BIGINT is XXH64 of its eight little-endian
+    bytes with seed 42, so the driver computes it directly with the
+    ``xxhash`` package; without it, Spark evaluates the expression.
+    """
+    try:
+        import xxhash
+    except ImportError:
+        literal = F.lit(value).cast("long")
+        return spark.range(1).select(bucket_of(literal, n)).first()[0]
+    h = xxhash.xxh64_intdigest(struct.pack("<q", value), seed=XXHASH64_SEED)
+    if h >= 2**63:
+        h -= 2**64
+    return h % n
 
 
 def read_clustered(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -80,10 +114,21 @@ def read_clustered(spark: SparkSession, path: str, schema: T.StructType | None =
     return reader.parquet(path)
 
 
-def lookup(spark: SparkSession, path: str, value: int) -> DataFrame:
-    """Rows of one key from a clustered table, reading only its bucket."""
+def lookup(
+    spark: SparkSession, path: str, value: int, schema: T.StructType | None = None
+) -> DataFrame:
+    """Rows of one key from a clustered table, reading only its bucket.
+
+    Only the key's bucket folder is listed and scanned (``basePath`` keeps
+    the bucket column); inside it, files are sorted by the key, so the
+    pushed equality filter skips row groups that cannot hold it.
+    """
     key, n = layout_of(spark, path)
-    table = read_clustered(spark, path)
+    b = bucket_number(spark, value, n)
+    reader = spark.read.option("basePath", path)
+    if schema is not None:
+        reader = reader.schema(schema)
+    table = reader.parquet(posixpath.join(path, f"{BUCKET}={b}"))
     literal = F.lit(value).cast("long")
     return table.where((F.col(BUCKET) == bucket_of(literal, n)) & (F.col(key) == literal))
 

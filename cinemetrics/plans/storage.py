@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinemetrics.operators import enrich, layout, quality
 from cinemetrics.plans import exercise
@@ -99,6 +100,11 @@ def _ensure_clustered(spark: SparkSession, data_dir: str) -> str:
 
 _LIKED_COLUMNS = ["user_id", "movie_id", "rating", "rating_timestamp", "liked"]
 
+CLUSTERED_SCHEMA = T.StructType(
+    RATINGS.fields
+    + [T.StructField("liked", T.IntegerType()), T.StructField(layout.BUCKET, T.IntegerType())]
+)
+
 
 def cluster_ratings_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the user-clustered layout (overwriting) and read it back."""
@@ -111,7 +117,7 @@ def user_ratings_indexed(
 ) -> DataFrame:
     """One user's ratings read from the clustered layout: one bucket scanned."""
     path = _ensure_clustered(spark, data_dir)
-    return layout.lookup(spark, path, user_id).select(*_LIKED_COLUMNS)
+    return layout.lookup(spark, path, user_id, CLUSTERED_SCHEMA).select(*_LIKED_COLUMNS)
 
 
 def user_ratings_batch_lookup(

@@ -58,3 +58,16 @@ def test_indexed_lookup_reads_one_bucket(spark, small_dir):
     assert "(bucket#" in line and " = " in line
     files = {r[0] for r in df.selectExpr("input_file_name()").distinct().collect()}
     assert len({f.split("bucket=")[1].split("/")[0] for f in files}) <= 1
+
+
+def test_driver_bucket_matches_spark(spark):
+    from pyspark.sql import functions as F
+
+    from cinemetrics.operators import layout
+
+    values = [0, 1, -1, 255, 2**31, -(2**31), 2**63 - 1, -(2**63), 10**11, 20000000, 987654321]
+    values += list(range(-50, 50))
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    for n in (1, 7, 64, 1000):
+        want = {r.v: r.b for r in df.select("v", layout.bucket_of("v", n).alias("b")).collect()}
+        assert {v: layout.bucket_number(spark, v, n) for v in values} == want
