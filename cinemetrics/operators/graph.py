@@ -39,8 +39,15 @@ def connected_components(ratings: DataFrame, checkpoint_every: int = 1) -> DataF
     spark = ratings.sparkSession
     ensure_checkpoint_dir(spark)
     edges = rating_edges(ratings).checkpoint()
-    films = edges.select("movie_id").distinct().withColumn("label", F.col("movie_id"))
-    films = films.checkpoint()
+    # Start each film one step in: the smallest film id among the films of
+    # its users (every film has at least one user).
+    first_users = edges.groupBy("user_id").agg(F.min("movie_id").alias("label"))
+    films = (
+        edges.join(first_users, "user_id")
+        .groupBy("movie_id")
+        .agg(F.min("label").alias("label"))
+        .checkpoint()
+    )
     rounds = 0
     while True:
         rounds += 1
@@ -57,13 +64,16 @@ def connected_components(ratings: DataFrame, checkpoint_every: int = 1) -> DataF
             .agg(F.min("label").alias("via_users"))
         )
         stepped = films.join(from_users, "movie_id", "left").select(
-            "movie_id", F.least("label", F.coalesce("via_users", "label")).alias("label")
+            "movie_id",
+            F.col("label").alias("old"),
+            F.least("label", F.coalesce("via_users", "label")).alias("label"),
         )
         jumped = (
             stepped.alias("s")
             .join(stepped.alias("t"), F.col("s.label") == F.col("t.movie_id"), "left")
             .select(
                 F.col("s.movie_id").alias("movie_id"),
+                F.col("s.old").alias("old"),
                 F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias(
                     "label"
                 ),
@@ -71,14 +81,8 @@ def connected_components(ratings: DataFrame, checkpoint_every: int = 1) -> DataF
         )
         if rounds % checkpoint_every == 0:
             jumped = jumped.checkpoint()
-        changed = (
-            jumped.alias("n")
-            .join(films.alias("o"), "movie_id")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        films = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        films = jumped.select("movie_id", "label")
         if changed == 0:
             break
     user_labels = (

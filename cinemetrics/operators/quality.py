@@ -224,3 +224,39 @@ def rater_activity(raters: DataFrame, ratings: DataFrame) -> DataFrame:
         F.coalesce("n_ratings", F.lit(0)).cast("long").alias("n_ratings"),
         "last_rated",
     )
+
+
+def ratings_before_release(ratings: DataFrame, movies: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Films rated before the year in their title: a sign of a wrong id or year.
+
+    Per catalogue row whose title ends in '(YYYY)': its ratings with a
+    timestamp, and how many of them fall in a calendar year (in ``tz``)
+    before that release year.  Ratings are counted per (film, rating year)
+    first, so the join carries one row per film and year.
+    """
+    from cinemetrics.functions import columns as C
+
+    per_year = (
+        ratings.where(F.col("movie_id").isNotNull() & F.col("rating_timestamp").isNotNull())
+        .groupBy("movie_id", C.local_year("rating_timestamp", tz).alias("rating_year"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("rating_timestamp").alias("first_rated"),
+        )
+    )
+    titled = movies.select("movie_id", "title", C.release_year("title").alias("release_year")).where(
+        F.col("release_year").isNotNull()
+    )
+    early = F.col("rating_year") < F.col("release_year")
+    return (
+        per_year.join(titled, "movie_id")
+        .groupBy("movie_id", "title", "release_year")
+        .agg(
+            F.sum("n").cast("long").alias("n_ratings"),
+            F.coalesce(F.sum(F.when(early, F.col("n"))), F.lit(0)).cast("long").alias(
+                "n_before_release"
+            ),
+            F.min(F.when(early, F.col("first_rated"))).alias("first_rated_before_release"),
+        )
+        .where(F.col("n_before_release") > 0)
+    )

@@ -167,3 +167,28 @@ a AS (
 SELECT l.user_id, l.n_accounts, coalesce(a.n_ratings, 0) AS n_ratings, a.last_rated
 FROM l LEFT JOIN a USING (user_id)
 """
+
+
+def ratings_before_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films with ratings dated before the release year in their title."""
+    return quality.ratings_before_release(read_ratings(spark, data_dir), read_movies(spark, data_dir))
+
+
+RATINGS_BEFORE_RELEASE_SQL = """
+WITH m AS (
+  SELECT movie_id, title,
+         CAST(nullif(regexp_extract(title, '\\((\\d{4})\\)\\s*$', 1), '') AS INTEGER) AS release_year
+  FROM movies
+),
+p AS (
+  SELECT m.movie_id, m.title, m.release_year, r.rating_timestamp,
+         year(make_timestamp(r.rating_timestamp * 1000000)) AS rating_year
+  FROM ratings r JOIN m ON r.movie_id = m.movie_id
+  WHERE m.release_year IS NOT NULL AND r.rating_timestamp IS NOT NULL
+)
+SELECT movie_id, title, release_year, count(*) AS n_ratings,
+       count(*) FILTER (WHERE rating_year < release_year) AS n_before_release,
+       min(rating_timestamp) FILTER (WHERE rating_year < release_year) AS first_rated_before_release
+FROM p GROUP BY movie_id, title, release_year
+HAVING count(*) FILTER (WHERE rating_year < release_year) > 0
+"""

@@ -17,6 +17,7 @@ QUALITY_JOBS = [
     "repeat_ratings",
     "ratings_without_rater",
     "rater_activity",
+    "ratings_before_release",
 ]
 
 
