@@ -1,6 +1,4 @@
-import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from cinemetrics.plans import approx
 from tests.oracle import duck

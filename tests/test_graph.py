@@ -1,5 +1,3 @@
-import pytest
-
 from cinemetrics.operators.graph import connected_components
 from cinemetrics.schema import RATINGS
 

@@ -61,8 +61,6 @@ def test_indexed_lookup_reads_one_bucket(spark, small_dir):
 
 
 def test_driver_bucket_matches_spark(spark):
-    from pyspark.sql import functions as F
-
     from cinemetrics.operators import layout
 
     values = [0, 1, -1, 255, 2**31, -(2**31), 2**63 - 1, -(2**63), 10**11, 20000000, 987654321]

@@ -4,7 +4,6 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from cinemetrics.operators import users
 from cinemetrics.plans import activity, streams
 from cinemetrics.streaming import jobs
 from tests.oracle import assert_matches, spark_rows
