@@ -68,19 +68,26 @@ def quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         weighted(t <= 0).alias("nonpositive_timestamp"),
         (F.coalesce(F.sum(n), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("repeated_row"),
     )
+    # The conditions below sit inside the aggregates rather than in filters:
+    # a filter on a grouping column would be pushed under the grouping of
+    # ``rows``, and the three branches would then each scan and group the
+    # ratings instead of sharing one shuffle.
+    keyed = u.isNotNull() & m.isNotNull()
     pairs = (
-        rows.where(u.isNotNull() & m.isNotNull())
-        .groupBy("user_id", "movie_id")
+        rows.groupBy("user_id", "movie_id")
         .agg(F.sum("n").alias("n"))
         .agg(
-            (F.coalesce(F.sum("n"), F.lit(0)) - F.count(F.lit(1))).cast("long").alias(
-                "repeated_pair"
-            )
+            (
+                F.coalesce(F.sum(F.when(keyed, F.col("n"))), F.lit(0))
+                - F.count_if(keyed)
+            ).cast("long").alias("repeated_pair")
         )
     )
-    per_film = rows.where(m.isNotNull()).groupBy("movie_id").agg(F.sum("n").alias("n"))
+    per_film = rows.groupBy("movie_id").agg(F.sum("n").alias("n"))
     orphans = per_film.join(movies.select("movie_id"), "movie_id", "left_anti").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("orphan_movie_id")
+        F.coalesce(F.sum(F.when(m.isNotNull(), F.col("n"))), F.lit(0)).cast("long").alias(
+            "orphan_movie_id"
+        )
     )
     checks = [
         "rows",
@@ -90,19 +97,21 @@ def quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         "rating_out_of_range",
         "null_timestamp",
         "nonpositive_timestamp",
+        "repeated_row",
     ]
-    long_form = [
-        row_checks.select(F.lit(c).alias("check"), F.col(c).alias("n_rows")) for c in checks
-    ]
-    long_form += [
-        orphans.select(F.lit("orphan_movie_id").alias("check"), F.col("orphan_movie_id").alias("n_rows")),
-        row_checks.select(F.lit("repeated_row").alias("check"), F.col("repeated_row").alias("n_rows")),
-        pairs.select(F.lit("repeated_pair").alias("check"), F.col("repeated_pair").alias("n_rows")),
-    ]
-    out = long_form[0]
-    for part in long_form[1:]:
-        out = out.unionByName(part)
-    return out
+    # One aggregate row, unpivoted into one row per check.
+    long_form = row_checks.unpivot([], checks, "check", "n_rows")
+    return (
+        long_form.unionByName(
+            orphans.select(
+                F.lit("orphan_movie_id").alias("check"), F.col("orphan_movie_id").alias("n_rows")
+            )
+        ).unionByName(
+            pairs.select(
+                F.lit("repeated_pair").alias("check"), F.col("repeated_pair").alias("n_rows")
+            )
+        )
+    )
 
 
 def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
