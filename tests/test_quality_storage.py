@@ -104,3 +104,37 @@ def test_ingest_and_report(spark, data_root):
     first = spark_rows(storage.results_report(spark, data_dir))
     assert first == duck_rows(storage.RESULTS_REPORT_SQL, data_dir)
     assert spark_rows(storage.results_report(spark, data_dir)) == first
+
+
+def test_ingest_fails_on_value_that_does_not_cast(spark, scratch):
+    from cinemetrics.schema import MOVIES
+
+    bad = spark.createDataFrame(
+        [("1", "A (2000)", "Drama"), ("x1", "B (2001)", None)],
+        "movie_id string, title string, genre string",
+    )
+    with pytest.raises(Exception):
+        storage.ingest({"movies": (bad, MOVIES)}, os.path.join(scratch, "ingest")).collect()
+
+
+def test_ingest_keeps_rows_as_they_are(spark, scratch):
+    from cinemetrics.schema import MOVIES
+
+    # Made-up rows: repeats, nulls, spaces and scripts must come back unchanged.
+    rows = [(1, "Été (1913) ", None), (1, "Été (1913) ", None), (2, None, " Drama|"), (3, "東京 (2001)", "")]
+    src = spark.createDataFrame(rows, MOVIES)
+    target = os.path.join(scratch, "ingest2")
+    manifest = storage.ingest({"movies": (src, MOVIES)}, target)
+    assert [tuple(r) for r in manifest.collect()] == [("movies", 4)]
+    stored = spark.read.parquet(os.path.join(target, "movies"))
+    assert spark_rows(stored) == spark_rows(src)
+
+
+def test_typed_parquet_source_rejects_wrong_types(spark, scratch):
+    from cinemetrics.schema import MOVIES
+    from cinemetrics.sources.tables import read_table
+
+    path = os.path.join(scratch, "typed")
+    spark.createDataFrame([("x", "A", None)], "movie_id string, title string, genre string").write.parquet(path)
+    with pytest.raises(Exception):
+        read_table(spark, path, MOVIES).collect()
