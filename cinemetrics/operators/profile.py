@@ -70,9 +70,11 @@ def histogram(df: DataFrame, column: str = "rating", bins: int = 11) -> DataFram
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col(column).cast("double").alias("v"), "n")
     )
-    a = F.min("v").over(everything)
-    b = F.max("v").over(everything)
-    ranged = values.select(
+    extent = values.select(
+        "v", "n", F.min("v").over(everything).alias("a"), F.max("v").over(everything).alias("b")
+    )
+    a, b = F.col("a"), F.col("b")
+    ranged = extent.select(
         "v",
         "n",
         F.when(a == b, a - 0.5).otherwise(a).alias("lo"),
