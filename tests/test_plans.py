@@ -69,3 +69,30 @@ def test_driver_bucket_matches_spark(spark):
     for n in (1, 7, 64, 1000):
         want = {r.v: r.b for r in df.select("v", layout.bucket_of("v", n).alias("b")).collect()}
         assert {v: layout.bucket_number(spark, v, n) for v in values} == want
+
+
+def test_per_group_top_k_limits_before_the_shuffle(spark, small_dir):
+    from cinemetrics.plans import titles
+
+    for job in (
+        titles.most_rated_per_year,
+        titles.top_liked_genres_per_year,
+        titles.top_rated_titles_per_genre,
+    ):
+        plan = plan_of(job(spark, small_dir))
+        assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_film_rankings_aggregate_before_the_join(spark, small_dir):
+    import re
+
+    plan = plan_of(exercise.top_liked_genres(spark, small_dir))
+    blocks = plan.split("\n\n")
+    # Formatted plans number nodes from the leaves up.
+    joins = [int(re.match(r"\((\d+)\)", b).group(1)) for b in blocks if re.match(r"\(\d+\) \w*Join", b)]
+    per_film = [
+        int(re.match(r"\((\d+)\)", b).group(1))
+        for b in blocks
+        if re.match(r"\(\d+\) HashAggregate", b) and "Keys [1]: [movie_id" in b and "partial_sum" in b
+    ]
+    assert joins and per_film and max(per_film) < min(joins)
