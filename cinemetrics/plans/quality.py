@@ -192,3 +192,10 @@ SELECT movie_id, title, release_year, count(*) AS n_ratings,
 FROM p GROUP BY movie_id, title, release_year
 HAVING count(*) FILTER (WHERE rating_year < release_year) > 0
 """
+
+
+def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late ratings arrive behind the newest earlier rating, by class."""
+    from cinemetrics.operators import arrival
+
+    return arrival.arrival_lateness(read_ratings(spark, data_dir))
