@@ -138,3 +138,9 @@ def test_typed_parquet_source_rejects_wrong_types(spark, scratch):
     spark.createDataFrame([("x", "A", None)], "movie_id string, title string, genre string").write.parquet(path)
     with pytest.raises(Exception):
         read_table(spark, path, MOVIES).collect()
+
+
+def test_report_as_csv(spark, data_root, scratch):
+    data_dir = f"{data_root}/sf0.001"
+    manifest = storage.write_report(spark, data_dir, os.path.join(scratch, "csv"), fmt="csv")
+    assert spark_rows(manifest) == duck_rows(storage.RESULTS_REPORT_SQL, data_dir)
