@@ -81,6 +81,41 @@ def _to_double(value, column: str):
     raise ValueError(f"column {column}: cannot cast {value!r} to double")
 
 
+# Rows fetched and handed to Spark per Arrow batch.
+BATCH_ROWS = 10000
+
+
+def _arrow_long():
+    import pyarrow as pa
+
+    return pa.int64()
+
+
+def _arrow_int():
+    import pyarrow as pa
+
+    return pa.int32()
+
+
+def _arrow_string():
+    import pyarrow as pa
+
+    return pa.string()
+
+
+def _arrow_double():
+    import pyarrow as pa
+
+    return pa.float64()
+
+
+_ARROW_TYPES = {
+    T.LongType: _arrow_long,
+    T.IntegerType: _arrow_int,
+    T.StringType: _arrow_string,
+    T.DoubleType: _arrow_double,
+}
+
 _CONVERTERS = {
     T.LongType: _to_long,
     T.IntegerType: _to_int,
@@ -117,13 +152,17 @@ class SQLiteReader(DataSourceReader):
         ]
 
     def read(self, partition: RowidRange):
+        import pyarrow as pa
+
         names = [f.name for f in self.schema.fields]
         converters = []
+        arrow_types = []
         for field in self.schema.fields:
             conv = _CONVERTERS.get(type(field.dataType))
             if conv is None:
                 raise ValueError(f"unsupported declared type {field.dataType}")
             converters.append((field.name, conv))
+            arrow_types.append(_ARROW_TYPES[type(field.dataType)]())
         cols = ", ".join(_quote(n) for n in names)
         sql = f"SELECT {cols} FROM {_quote(self.table)}"
         args: tuple = ()
@@ -132,8 +171,17 @@ class SQLiteReader(DataSourceReader):
             args = (partition.lo, partition.hi)
         con = _open(self.path)
         try:
-            for row in con.execute(sql, args):
-                yield tuple(conv(v, name) for v, (name, conv) in zip(row, converters))
+            cursor = con.execute(sql, args)
+            while True:
+                chunk = cursor.fetchmany(BATCH_ROWS)
+                if not chunk:
+                    break
+                columns = list(zip(*chunk))
+                arrays = [
+                    pa.array([conv(v, name) for v in values], type=kind)
+                    for values, (name, conv), kind in zip(columns, converters, arrow_types)
+                ]
+                yield pa.RecordBatch.from_arrays(arrays, names=names)
         finally:
             con.close()
 
