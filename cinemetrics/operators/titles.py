@@ -146,3 +146,31 @@ def genre_cooccurrence(movies: DataFrame) -> DataFrame:
         ).alias("p"),
     ).select("movie_id", "p.genre_a", "p.genre_b")
     return pairs.groupBy("genre_a", "genre_b").agg(F.count_distinct("movie_id").alias("n_movies"))
+
+
+def genre_popularity_trend(movies: DataFrame, ratings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Per calendar year and genre token: rated pairs and their share of the year.
+
+    The share is the token's pairs over all ratings of the year that pair
+    with a catalogue row (a film with two tokens counts in both, so shares
+    of one year can add up to more than 1).  Ratings are counted per (film,
+    year) before the join; the year totals come from the same counts.
+    """
+    dated = ratings.where(F.col("rating_timestamp").isNotNull()).withColumn(
+        "rating_year", C.local_year("rating_timestamp", tz)
+    )
+    counts = per_movie(dated, F.count(F.lit(1)).alias("n"), keys=("rating_year",))
+    catalogue_rows = movies.select("movie_id", "genre")
+    paired = counts.join(catalogue_rows, "movie_id")
+    per_year = paired.groupBy("rating_year").agg(F.sum("n").alias("year_pairs"))
+    per_token = (
+        paired.select("rating_year", "n", F.explode(C.genre_tokens("genre")).alias("genre"))
+        .groupBy("rating_year", "genre")
+        .agg(F.sum("n").alias("n_ratings"))
+    )
+    return per_token.join(per_year, "rating_year").select(
+        "rating_year",
+        "genre",
+        F.col("n_ratings").cast("long"),
+        (F.col("n_ratings") / F.col("year_pairs")).alias("share"),
+    )

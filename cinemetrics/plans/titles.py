@@ -194,3 +194,24 @@ GROUP BY m.title HAVING count(r.rating) >= 5
 ORDER BY like_share DESC, n_rated DESC, m.title
 LIMIT 10
 """
+
+
+def genre_popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC year, each genre token's share of the year's rated pairs."""
+    return titles.genre_popularity_trend(*_tables(spark, data_dir))
+
+
+GENRE_POPULARITY_TREND_SQL = """
+WITH p AS (
+  SELECT CAST(year(make_timestamp(r.rating_timestamp * 1000000)) AS INTEGER) AS rating_year,
+         m.genre
+  FROM ratings r JOIN movies m ON r.movie_id = m.movie_id
+  WHERE r.rating_timestamp IS NOT NULL
+),
+y AS (SELECT rating_year, count(*) AS year_pairs FROM p GROUP BY 1),
+t AS (
+  SELECT rating_year, unnest(string_split(genre, '|')) AS genre FROM p WHERE genre IS NOT NULL
+)
+SELECT t.rating_year, t.genre, count(*) AS n_ratings, count(*) / any_value(y.year_pairs) AS share
+FROM t JOIN y USING (rating_year) GROUP BY t.rating_year, t.genre
+"""

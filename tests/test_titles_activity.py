@@ -15,6 +15,7 @@ JOBS = [
     (titles, "top_liked_genres_per_year"),
     (titles, "top_rated_titles_per_genre"),
     (titles, "top_liked_share_titles"),
+    (titles, "genre_popularity_trend"),
     (activity, "ratings_per_year"),
     (activity, "ratings_per_month"),
     (activity, "rating_distribution_per_year"),
