@@ -14,6 +14,7 @@ import hashlib
 import posixpath
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,7 +94,7 @@ def _ensure_clustered(spark: SparkSession, data_dir: str) -> str:
     path = clustered_path(spark, data_dir)
     try:
         layout.layout_of(spark, path)
-    except Exception:
+    except (AnalysisException, ValueError):
         write_ratings_by_user(spark, data_dir)
     return path
 
