@@ -30,7 +30,7 @@ LIKE_THRESHOLD = exercise.LIKE_THRESHOLD
 
 # Part of every stored-table path; raised whenever a stored layout changes,
 # so that tables written by an older layout are never read as current.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 def source_tag(data_dir: str) -> str:

@@ -132,3 +132,22 @@ def test_late_rows_set_apart(spark, data_root, stream_source, tmp_path):
     assert got == spark_rows(spark.createDataFrame(expected, ratings.schema)) if expected else not got
     assert counted + len(got) == with_ts
     assert len(got) > 0
+
+
+def test_table_as_a_folder_of_part_files(spark, data_root, scratch):
+    from cinemetrics.plans import streams as stream_jobs
+
+    # A data folder whose ratings table is a folder of several part files.
+    folder = os.path.join(scratch, "warehouse")
+    ratings = spark.read.parquet(f"{data_root}/sf0.001/ratings.parquet")
+    ratings.repartition(3).write.parquet(os.path.join(folder, "ratings.parquet"))
+    spark.read.parquet(f"{data_root}/sf0.001/movies.parquet").write.parquet(
+        os.path.join(folder, "movies.parquet")
+    )
+    assert stream_jobs.ratings_source(spark, folder)[1] == "*.parquet"
+    assert stream_jobs.ratings_source(spark, f"{data_root}/sf0.001") == (
+        f"{data_root}/sf0.001",
+        "ratings.parquet",
+    )
+    out = stream_jobs.stream_rating_distribution(spark, folder)
+    assert_matches(out, streams.STREAM_RATING_DISTRIBUTION_SQL, f"{data_root}/sf0.001")
