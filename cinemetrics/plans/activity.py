@@ -132,13 +132,16 @@ WITH r AS (
   SELECT user_id, movie_id, rating_timestamp AS ts FROM ratings
   WHERE user_id IS NOT NULL AND rating_timestamp IS NOT NULL
 ),
-o AS (SELECT *, lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS prev FROM r),
+t AS (SELECT DISTINCT user_id, ts FROM r),
+o AS (SELECT *, lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS prev FROM t),
 s AS (
-  SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > 1800 THEN 1 ELSE 0 END)
-            OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid
+  SELECT user_id, ts,
+         sum(CASE WHEN prev IS NULL OR ts - prev > 1800 THEN 1 ELSE 0 END)
+           OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid
   FROM o
 )
-SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_ratings,
-       count(DISTINCT movie_id) AS n_movies
-FROM s GROUP BY user_id, sid
+SELECT r.user_id, min(r.ts) AS session_start, max(r.ts) AS session_end, count(*) AS n_ratings,
+       count(DISTINCT r.movie_id) AS n_movies
+FROM r JOIN s ON r.user_id = s.user_id AND r.ts = s.ts
+GROUP BY r.user_id, s.sid
 """
