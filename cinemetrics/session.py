@@ -9,7 +9,6 @@ library never picks a machine-local folder by itself.
 from __future__ import annotations
 
 import posixpath
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -69,8 +68,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder, for a job's stored tables."""
     return posixpath.join(checkpoint_root(spark), "cinemetrics", *parts)
-
-
-def fresh_work_path(spark: SparkSession, *parts: str) -> str:
-    """Like :func:`work_path`, with a unique last component for one run."""
-    return work_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
