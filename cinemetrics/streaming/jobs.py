@@ -211,6 +211,13 @@ def user_sessions(
     columns = ["user_id", "session_start", "session_end", "n_ratings", "n_movies"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            _publish_session_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _publish_session_batch(batch: DataFrame, batch_id: int) -> None:
         rows = (
             batch.select(*RATING_COLUMNS)
             .withColumn(layout.BUCKET, layout.bucket_of("user_id", SESSION_BUCKETS))
@@ -282,6 +289,15 @@ def late_ratings_dropped(
     dropped_path = stream_folder(base, "dropped")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # The batch feeds two writes and its maximum: keep it for this batch
+        # (lost blocks are recomputed from the source files).
+        batch = batch.persist()
+        try:
+            _publish_late_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _publish_late_batch(batch: DataFrame, batch_id: int) -> None:
         marks = read_if_exists(spark, marks_path)
         previous = None
         if marks is not None:
@@ -319,9 +335,8 @@ def late_ratings_dropped(
             .parquet(dropped_path)
         )
         batch_max = batch.agg(F.max("rating_timestamp")).first()[0]
-        newest = max(v for v in (previous, batch_max) if v is not None) if (
-            previous is not None or batch_max is not None
-        ) else None
+        known = [v for v in (previous, batch_max) if v is not None]
+        newest = max(known) if known else None
         spark.createDataFrame(
             [(newest, batch_id)], "max_event_time bigint, batch_id long"
         ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
