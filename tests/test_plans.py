@@ -96,3 +96,23 @@ def test_film_rankings_aggregate_before_the_join(spark, small_dir):
         if re.match(r"\(\d+\) HashAggregate", b) and "Keys [1]: [movie_id" in b and "partial_sum" in b
     ]
     assert joins and per_film and max(per_film) < min(joins)
+
+
+def test_batch_lookup_reads_only_listed_buckets(spark, small_dir):
+    from cinemetrics.operators import layout
+
+    listed = spark.createDataFrame([(255,), (255,), (294,), (None,)], "user_id long")
+    df = storage.user_ratings_batch_lookup(spark, small_dir, listed)
+    path = storage.clustered_path(spark, small_dir)
+    _, n = layout.layout_of(spark, path)
+    wanted = {layout.bucket_number(spark, u, n) for u in (255, 294)}
+    import re
+
+    [line] = [x for x in plan_of(df).splitlines() if "PartitionFilters" in x]
+    listed_buckets = re.search(r"bucket#\d+ IN \(([^)]*)\)", line) or re.search(
+        r"\(bucket#\d+ = (\d+)\)", line
+    )
+    read = {int(x) for x in listed_buckets.group(1).split(",")}
+    assert read == wanted
+    users = {r.user_id for r in df.select("user_id").distinct().collect()}
+    assert users <= {255, 294} and 255 in users

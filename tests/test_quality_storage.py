@@ -144,3 +144,16 @@ def test_report_as_csv(spark, data_root, scratch):
     data_dir = f"{data_root}/sf0.001"
     manifest = storage.write_report(spark, data_dir, os.path.join(scratch, "csv"), fmt="csv")
     assert spark_rows(manifest) == duck_rows(storage.RESULTS_REPORT_SQL, data_dir)
+
+
+def test_ingest_rerun_is_identical(spark, data_root):
+    from cinemetrics.session import work_path
+
+    data_dir = f"{data_root}/sf0.001"
+    storage.ingest_source_tables(spark, data_dir).collect()
+    target = work_path(spark, "ingest", storage.source_tag(data_dir))
+    first = {t: spark_rows(spark.read.parquet(f"{target}/{t}")) for t in ("movies", "ratings")}
+    storage.ingest_source_tables(spark, data_dir).collect()
+    spark.catalog.refreshByPath(target)
+    second = {t: spark_rows(spark.read.parquet(f"{target}/{t}")) for t in ("movies", "ratings")}
+    assert first == second

@@ -59,12 +59,20 @@ def test_ingest_resumes_without_loss(spark, data_root, stream_source, tmp_path):
 
 
 def test_running_distribution(spark, data_root, stream_source, tmp_path):
-    out = _run_in_two_goes(
-        lambda src, base: jobs.rating_distribution(spark, src, base, "*.parquet", 1),
-        stream_source,
-        tmp_path,
-    )
+    seen = []
+
+    def run(src, base):
+        out = jobs.rating_distribution(spark, src, base, "*.parquet", 1)
+        seen.append(spark_rows(out))
+        return out
+
+    out = _run_in_two_goes(run, stream_source, tmp_path)
     assert_matches(out, streams.STREAM_RATING_DISTRIBUTION_SQL, f"{data_root}/odd")
+    # After the first two files the published counts cover exactly those rows.
+    _, paths = stream_source
+    first_two = spark.read.parquet(paths[0][0]).unionByName(spark.read.parquet(paths[1][0]))
+    expected = spark_rows(first_two.groupBy("rating").count())
+    assert seen[0] == expected
 
 
 def test_hourly_counts_late_rows_included(spark, data_root, stream_source, tmp_path):
