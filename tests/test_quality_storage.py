@@ -78,7 +78,13 @@ def test_clustered_layout_and_lookups(spark, data_root):
     indexed = storage.user_ratings_indexed(spark, data_dir)
     assert spark_rows(indexed) == spark_rows(exercise.user_ratings(spark, data_dir))
     assert_matches(indexed, storage.CLUSTER_LOOKUP_SQL, data_dir)
-    plan = indexed._jdf.queryExecution().executedPlan().toString()
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        indexed.explain()
+    plan = buf.getvalue()
     assert "PartitionFilters: [isnotnull(bucket" in plan and "(bucket#" in plan
 
     batch = storage.user_ratings_batch_lookup(spark, data_dir)
