@@ -67,3 +67,33 @@ def test_rankings_ignore_partitioning(spark, movies, rows):
         a = [tuple(x) for x in job(m, r).collect()]
         b = [tuple(x) for x in job(m.repartition(3), r.repartition(5, "user_id")).collect()]
         assert a == b
+
+
+pair_rows = st.lists(
+    st.tuples(
+        st.one_of(st.integers(1, 3), st.none()),
+        st.one_of(st.integers(1, 3), st.none()),
+        st.one_of(st.integers(0, 10), st.none()),
+        st.one_of(st.sampled_from([100, 200, 300]), st.none()),
+    ),
+    max_size=30,
+)
+
+
+@settings(**SETTINGS)
+@given(pair_rows, st.integers(0, 30))
+def test_latest_is_batch_independent(spark, rows, cut):
+    from cinemetrics.operators.quality import latest_ratings
+
+    def latest(data):
+        return sorted(
+            (tuple(r) for r in latest_ratings(spark.createDataFrame(data, RATINGS)).collect()),
+            key=str,
+        )
+
+    whole = latest(rows)
+    first, second = rows[:cut], rows[cut:]
+    merged = latest([tuple(r) for r in latest(first)] + second) if first else latest(second)
+    reversed_order = latest(second[::-1] + first[::-1])
+    assert merged == whole == reversed_order
+    assert latest(whole) == whole
