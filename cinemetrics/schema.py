@@ -36,12 +36,26 @@ RATING_COLUMNS = [f.name for f in RATINGS.fields]
 MOVIE_COLUMNS = [f.name for f in MOVIES.fields]
 
 
+def strict_cast(column: str, data_type: T.DataType):
+    """Cast that fails the job on a value that does not fit, whatever the
+    ``spark.sql.ansi.enabled`` setting: a non-null value whose cast is null
+    raises an error naming the column and the value."""
+    source = F.col(column)
+    cast = source.try_cast(data_type)
+    message = F.concat(
+        F.lit(f"cannot cast column {column} value '"),
+        source.cast("string"),
+        F.lit(f"' to {data_type.simpleString()}"),
+    )
+    return F.when(source.isNotNull() & cast.isNull(), F.raise_error(message)).otherwise(cast)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns in order, cast to the declared types.
 
-    The cast is a plain ``CAST``; with ANSI mode (the Spark 4 default) a value
-    that does not fit its declared type fails the job instead of turning into
-    a null.  Columns already of the right type are passed through untouched.
+    A value that does not fit its declared type fails the job instead of
+    turning into a null.  Columns already of the right type are passed
+    through untouched.
     """
     by_name = {f.name: f for f in df.schema.fields}
     cols = []
@@ -51,5 +65,5 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         if by_name[field.name].dataType == field.dataType:
             cols.append(F.col(field.name))
         else:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            cols.append(strict_cast(field.name, field.dataType).alias(field.name))
     return df.select(*cols)

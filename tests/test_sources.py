@@ -96,3 +96,18 @@ def test_conform_fails_on_bad_cast(spark):
         conform(df, MOVIES).collect()
     ok = conform(df.where(F.col("movie_id") == "1"), MOVIES)
     assert ok.schema == MOVIES and ok.count() == 1
+
+
+def test_conform_fails_without_ansi_too(spark):
+    from cinemetrics.schema import conform
+
+    df = spark.createDataFrame([("1", "x", None), ("oops", "y", None)], "movie_id string, title string, genre string")
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        with pytest.raises(Exception, match="cannot cast column movie_id"):
+            conform(df, MOVIES).collect()
+        good = spark.createDataFrame([("7", None, "")], "movie_id string, title string, genre string")
+        assert [tuple(r) for r in conform(good, MOVIES).collect()] == [(7, None, "")]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
