@@ -94,7 +94,7 @@ UNION ALL SELECT 'rating_out_of_range', count(*) FROM ratings WHERE rating < 0 O
 UNION ALL SELECT 'null_timestamp', count(*) FROM ratings WHERE rating_timestamp IS NULL
 UNION ALL SELECT 'nonpositive_timestamp', count(*) FROM ratings WHERE rating_timestamp <= 0
 UNION ALL SELECT 'orphan_movie_id', count(*) FROM ratings
-          WHERE movie_id IS NOT NULL AND movie_id NOT IN (SELECT movie_id FROM movies)
+          WHERE movie_id IS NOT NULL AND movie_id NOT IN (SELECT movie_id FROM movies WHERE movie_id IS NOT NULL)
 UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM ratings)
           - (SELECT count(*) FROM (SELECT DISTINCT * FROM ratings))
 UNION ALL SELECT 'repeated_pair',
@@ -107,7 +107,7 @@ ORPHAN_RATINGS_SQL = """
 SELECT movie_id, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
        min(rating_timestamp) AS first_rated, max(rating_timestamp) AS last_rated
 FROM ratings
-WHERE movie_id IS NOT NULL AND movie_id NOT IN (SELECT movie_id FROM movies)
+WHERE movie_id IS NOT NULL AND movie_id NOT IN (SELECT movie_id FROM movies WHERE movie_id IS NOT NULL)
 GROUP BY movie_id
 """
 
