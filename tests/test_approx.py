@@ -86,3 +86,16 @@ def test_sample_is_reproducible_and_sized(spark, data_root):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     ratings = spark.read.parquet(f"{data_dir}/ratings.parquet")
     assert a.exceptAll(ratings).count() == 0
+
+
+def test_empty_ratings(spark):
+    from cinemetrics.operators import approx as ops
+    from cinemetrics.schema import MOVIES, RATINGS
+
+    ratings = spark.createDataFrame([], RATINGS)
+    movies = spark.createDataFrame([(1, "A (2000)", "Drama")], MOVIES)
+    assert [tuple(r) for r in ops.approx_distinct_users(ratings).collect()] == [("all", None, 0)]
+    assert ops.approx_distinct_users_per_title(movies, ratings).count() == 0
+    assert ops.approx_rating_quantiles_per_title(movies, ratings).count() == 0
+    assert ops.approx_heavy_titles(movies, ratings).count() == 0
+    assert ops.sample_ratings(ratings).count() == 0
