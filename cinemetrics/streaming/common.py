@@ -91,7 +91,16 @@ def upsert_keyed(
     layout.merge_into_buckets(spark, path, with_hash(rows), combine, hash_key, n)
 
 
-def read_keyed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_keyed(
+    spark: SparkSession, path: str, columns: list[str], empty_schema: str | None = None
+) -> DataFrame:
+    """The stored keyed table; an empty one of ``empty_schema`` if no batch
+    has written it yet (a stream that found no files)."""
+    stored = read_if_exists(spark, path)
+    if stored is None:
+        if empty_schema is None:
+            raise FileNotFoundError(path)
+        return spark.createDataFrame([], empty_schema).select(*columns)
     spark.catalog.refreshByPath(path)
     return spark.read.parquet(path).select(*columns)
 

@@ -39,6 +39,8 @@ def ingest_ratings(
         "parquet"
     ).option("path", table).outputMode("append")
     run_until_caught_up(writer, stream_folder(base, "checkpoint"))
+    if read_if_exists(spark, table, RATINGS) is None:
+        return spark.createDataFrame([], RATINGS)
     return spark.read.schema(RATINGS).parquet(table)
 
 
@@ -62,7 +64,7 @@ def rating_distribution(
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish)
     run_until_caught_up(writer, stream_folder(base, "checkpoint"))
-    return read_keyed(spark, table, ["rating", "count"])
+    return read_keyed(spark, table, ["rating", "count"], "rating int, count bigint")
 
 
 def hourly_ratings(
@@ -95,7 +97,12 @@ def hourly_ratings(
 
     writer = hourly.writeStream.outputMode("update").foreachBatch(publish)
     run_until_caught_up(writer, stream_folder(base, "checkpoint"))
-    return read_keyed(spark, table, ["window_start", "n_ratings", "n_liked"])
+    return read_keyed(
+        spark,
+        table,
+        ["window_start", "n_ratings", "n_liked"],
+        "window_start bigint, n_ratings bigint, n_liked bigint",
+    )
 
 
 def daily_title_counts(
@@ -136,7 +143,9 @@ def daily_top_titles(
 ) -> DataFrame:
     """Per UTC day, the ``k`` titles rated most often (ties: title, null last)."""
     table = daily_title_counts(spark, source_dir, movies, base, glob, max_files)
-    counts = read_keyed(spark, table, ["day", "title", "rating_count"])
+    counts = read_keyed(
+        spark, table, ["day", "title", "rating_count"], "day date, title string, rating_count bigint"
+    )
     order = Window.partitionBy("day").orderBy(F.desc("rating_count"), F.asc_nulls_last("title"))
     return (
         counts.withColumn("rank", F.row_number().over(order))
@@ -176,7 +185,12 @@ def title_counts_upsert(
 
     writer = totals.writeStream.outputMode("update").foreachBatch(publish)
     run_until_caught_up(writer, stream_folder(base, "checkpoint"))
-    stored = read_keyed(spark, table, ["title", "n_ratings", "sum_rating", "n_rated"])
+    stored = read_keyed(
+        spark,
+        table,
+        ["title", "n_ratings", "sum_rating", "n_rated"],
+        "title string, n_ratings bigint, sum_rating bigint, n_rated bigint",
+    )
     return stored.select(
         "title",
         "n_ratings",

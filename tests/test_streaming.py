@@ -159,3 +159,18 @@ def test_table_as_a_folder_of_part_files(spark, data_root, scratch):
     )
     out = stream_jobs.stream_rating_distribution(spark, folder)
     assert_matches(out, streams.STREAM_RATING_DISTRIBUTION_SQL, f"{data_root}/sf0.001")
+
+
+def test_streams_over_no_files(spark, data_root, scratch):
+    empty = os.path.join(scratch, "no_files")
+    os.makedirs(empty)
+    movies = spark.read.parquet(f"{data_root}/sf0.001/movies.parquet")
+    base = os.path.join(scratch, "state")
+    assert jobs.ingest_ratings(spark, empty, f"{base}/i").count() == 0
+    assert jobs.rating_distribution(spark, empty, f"{base}/d").count() == 0
+    assert jobs.hourly_ratings(spark, empty, f"{base}/h").count() == 0
+    assert jobs.daily_top_titles(spark, empty, movies, f"{base}/t").count() == 0
+    assert jobs.title_counts_upsert(spark, empty, movies, f"{base}/u").count() == 0
+    assert jobs.user_sessions(spark, empty, f"{base}/s").count() == 0
+    hourly, dropped = jobs.late_ratings_dropped(spark, empty, f"{base}/l")
+    assert hourly.count() == 0 and dropped.count() == 0
