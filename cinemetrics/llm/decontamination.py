@@ -104,7 +104,7 @@ def benchmark_matches(
     )
     worded = texts.select("doc_id", spaced_words(F.col("text")).alias("words"))
     seeds = (
-        worded.select("doc_id", F.size("words").alias("n"), F.posexplode(shingle_hashes(F.col("words"))).alias("at", "shingle"))
+        worded.select("doc_id", F.size("words").alias("n"), F.posexplode_outer(shingle_hashes(F.col("words"))).alias("at", "shingle"))
         .join(known, "shingle")
         .select("doc_id", "n", F.col("at").alias("seen"), F.inline("places"))
     )

@@ -67,7 +67,9 @@ def repeated_runs(docs: DataFrame, min_words: int, id_col: str, text_col: str) -
     windows = stored(
         line_windows(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), min_words)
         .where("doc_id is not null")
-        .select("doc_id", F.inline("windows")),
+        # The outer form: the inner one adds a filter that computes the windows again.
+        .select("doc_id", F.inline_outer("windows"))
+        .where("fingerprint is not null"),
         "windows",
     )
     shared = windows.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint")
