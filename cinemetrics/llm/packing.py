@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinemetrics.llm.tokens import WordTokenizer, list_array, small_batches, with_end
+from cinemetrics.llm.tokens import list_array, small_batches, with_end, word_tokenizer
 
 BATCH_PIECES = 16_384
 # Of one batch, at most so many underfull sequences are packed again with the next.
@@ -125,7 +125,7 @@ def pack_documents(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, held, part, sequence = WordTokenizer(tokenizer), [], 0, 0
+        coder, held, part, sequence = word_tokenizer(tokenizer), [], 0, 0
         for whole in batches:
             for batch in small_batches(whole, "text"):
                 part = batch.column("part")[0].as_py()

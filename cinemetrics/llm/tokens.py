@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-MAX_KNOWN_WORDS = 1_200_000
+MAX_KNOWN_WORDS = 800_000
 TOKEN_COLUMNS = ("doc_id", "part", "before", "n_tokens", "tokens")
 
 
@@ -38,7 +39,7 @@ class WordTokenizer:
 
     For tokenizers that drop white space no token spans two words, so the ids
     of a text are the ids of its words in order.  Words repeat far more often
-    than texts do, and each is encoded once per task.  A plain word (Latin
+    than texts do, and each is encoded once while it is remembered.  A plain word (Latin
     letters, then perhaps a full stop or comma) goes straight to the merge
     rules; any other goes through the whole tokenizer.
     """
@@ -56,8 +57,7 @@ class WordTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.plain: dict[str, list[int]] = {}
+        self.known = WordNumbers()
         self.ids = np.zeros(0, np.int32)
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
@@ -66,13 +66,14 @@ class WordTokenizer:
         """Ids of a plain word; None for any other."""
         mark = self.marks.get(word[-1:])
         letters = (word[:-1] if mark else word).lower()
-        if letters in self.plain:
-            return self.plain[letters] + (mark or [])
-        if not letters.isalpha() or max(letters) > "\xff":
+        if not letters.isalpha():
             return None
-        seen = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.visible)
-        self.plain[letters] = ids = [token.id for token in self.model.tokenize(seen)]
-        return ids + (mark or [])
+        if not letters.isascii():
+            if max(letters) > "\xff":
+                return None
+            letters = letters.encode().decode("latin-1").translate(self.visible)
+        ids = [token.id for token in self.model.tokenize(letters)]
+        return ids + mark if mark else ids
 
     def learn(self, words: list[str]) -> None:
         found = [self.encode_plain(word) for word in words]
@@ -83,7 +84,6 @@ class WordTokenizer:
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))
         starts = len(self.ids) + np.cumsum(lengths) - lengths
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.ids = np.concatenate([self.ids, flat])
         self.starts = np.concatenate([self.starts, starts])
         self.lengths = np.concatenate([self.lengths, lengths])
@@ -97,15 +97,35 @@ class WordTokenizer:
         for text in texts:
             words += text.replace("\n", " ").replace("\t", " ").split(" ")
             ends.append(len(words))
-        if new := set(words).difference(self.known):
-            self.learn(list(new))
         at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        if self.known.new:
+            self.learn(self.known.new)
+            self.known.new = []
         lengths = self.lengths[at]
         total = np.concatenate([[0], np.cumsum(lengths)])
         shift = np.repeat(self.starts[at] - total[:-1], lengths)
         return self.ids[shift + np.arange(total[-1])], np.diff(total[ends])
 
 
+class WordNumbers(dict):
+    """Numbers words in the order they are first asked for."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this process, which keeps its words from task to task."""
+    return WordTokenizer(definition)
+
+
 def with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The same documents, each followed by ``end_id``."""
     return np.insert(ids, np.cumsum(counts), end_id).astype(np.int32), counts + 1
@@ -167,7 +187,7 @@ def write_token_table(
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, before = WordTokenizer(tokenizer), 0
+        coder, before = word_tokenizer(tokenizer), 0
         for whole in batches:
             for batch in small_batches(whole, "__text"):
                 ids, counts = with_end(*coder.encode(batch.column("__text").to_pylist()), end_id)
@@ -204,7 +224,8 @@ def read_token_table(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = parts.select("part", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("base"))
     rest = [c for c in table.columns if c not in TOKEN_COLUMNS]
-    return table.join(bases, "part").select(
+    # One row per file, so this side is always small.
+    return table.join(F.broadcast(bases), "part").select(
         "doc_id", (F.col("base") + F.col("before")).alias("start"), "tokens", *rest
     )
 
