@@ -91,7 +91,9 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.regexp_count("__text", F.lit("[!?.,;:]")).cast("long").alias("n_marks"),
         F.regexp_count("__text", F.lit("[0-9]")).cast("long").alias("n_digits"),
     )
-    return hashed.select(*kept, stats.alias("stats"))
+    # Filters on an expanded column stay above it; below, they would repeat the
+    # whole computation for every statistic that they test.
+    return hashed.select(*kept, F.explode_outer(F.array(stats)).alias("stats"))
 
 
 def features() -> dict[str, Column]:
