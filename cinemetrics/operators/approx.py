@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinemetrics.functions import columns as C
@@ -20,7 +20,7 @@ from cinemetrics.operators.pooling import per_movie, with_catalogue
 # HyperLogLog size: 2^lg_k buckets.  lg_k = 14 has a relative standard
 # error near 0.8%, lg_k = 13 near 1.15%.
 HLL_LG_K_TOTAL = 14
-HLL_LG_K_TITLE = 13
+HLL_LG_K_TITLE = 15
 
 # KLL sketch size; k = 1000 keeps the normalised rank error near 0.3%.
 KLL_K = 1000
@@ -85,55 +85,45 @@ def approx_rating_quantiles_per_title(movies: DataFrame, ratings: DataFrame) ->
     )
 
 
-def heavy_sample_fraction(n_rows: int, share: float, abs_error: float) -> float:
-    """Bernoulli fraction whose sample estimates every title's share
-    within ``abs_error`` (of all pairs) at about five standard errors.
-
-    The standard error of a share p estimated from m sampled rows is
-    sqrt(p (1 - p) / m) <= 0.5 / sqrt(m).  The inclusion threshold sits
-    halfway between ``share`` and 0.9 ``share``, so the estimate must also
-    land within 0.05 ``share`` of the truth.
-    """
-    margin = min(abs_error, 0.05 * share)
-    needed = (5 * 0.5 / margin) ** 2
-    if n_rows <= 0:
-        return 1.0
-    return min(1.0, needed / n_rows)
-
-
 def approx_heavy_titles(
-    movies: DataFrame,
-    ratings: DataFrame,
-    share: float = 0.01,
-    abs_error: float = 0.001,
-    seed: int = 17,
+    movies: DataFrame, ratings: DataFrame, share: float = 0.01, tracked: int = 65_536
 ) -> DataFrame:
     """Titles taking at least ``share`` of all (rating, catalogue row) pairs.
 
-    Counts come from a Bernoulli sample whose size depends only on the
-    error wanted, not on the table: the sample is counted per film, joined
-    to the catalogue and scaled back up.  Titles whose estimate reaches
-    0.95 ``share`` are reported, which keeps every title at ``share`` or
-    more and drops every title under 0.9 ``share``.  Small tables are
-    counted whole (the fraction is capped at 1).
+    One frequent-items sketch runs over the pairs at every size; it follows
+    ``tracked`` titles at most, which keeps its error far under a tenth of
+    ``share``.  Titles whose estimate reaches 0.95 ``share`` are reported, so
+    none at ``share`` is missed and none under 0.9 ``share`` is listed.  Pairs
+    with a null title count in the total and are not listed.
     """
-    n_rows = ratings.count()
-    fraction = heavy_sample_fraction(n_rows, share, abs_error)
-    sampled = ratings if fraction >= 1.0 else ratings.sample(False, fraction, seed)
-    counts = per_movie(sampled, F.count(F.lit(1)).alias("n"))
-    pairs = with_catalogue(counts, movies)
-    # N, the number of sampled pairs: one number brought to the driver.
-    total = pairs.agg(F.sum("n")).first()[0] or 0
-    per_title = pairs.where(F.col("title").isNotNull()).groupBy("title").agg(F.sum("n").alias("n"))
-    return per_title.where(F.col("n") >= 0.95 * share * total).select(
-        "title",
-        F.round(F.col("n") / fraction).cast("long").alias("n_est"),
-        (F.col("n") / F.lit(float(total))).alias("share_est"),
+    pairs = ratings.select("movie_id").join(movies.select("movie_id", "title"), "movie_id")
+    most = int(1 / (0.95 * share)) + 1
+    found = pairs.agg(
+        F.expr(f"approx_top_k(title, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total")
+    )
+    return (
+        found.select("total", F.inline("top"))
+        .where(F.col("item").isNotNull() & (F.col("count") >= 0.95 * share * F.col("total")))
+        .select(
+            F.col("item").alias("title"),
+            F.col("count").cast("long").alias("n_est"),
+            (F.col("count") / F.col("total")).alias("share_est"),
+        )
     )
 
 
-def sample_ratings(ratings: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Reproducible Bernoulli sample: each row kept with probability ``fraction``."""
+def sample_ratings(
+    ratings: DataFrame, fraction: float = 0.01, seed: int = 42, place: list[Column] | None = None
+) -> DataFrame:
+    """Reproducible sample: each row is kept with probability ``fraction``.
+
+    The choice depends on a hash of the seed and the row's ``place`` (for a
+    stored table its file name and row index), never on how Spark splits the
+    input.  Without a place the row's values decide, and equal rows stay or go
+    together.
+    """
     if not 0.0 <= fraction <= 1.0 or math.isnan(fraction):
         raise ValueError("fraction must lie in [0, 1]")
-    return ratings.sample(withReplacement=False, fraction=fraction, seed=seed)
+    steps = 1 << 40
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *(place or map(F.col, ratings.columns))), F.lit(steps))
+    return ratings.where(drawn < int(fraction * steps))

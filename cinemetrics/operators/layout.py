@@ -5,14 +5,14 @@ Spark has no index; the equivalent here is a Parquet table partitioned by
 bucket folder, so a lookup folds the bucket of a literal key at planning
 time and the scan reads that single partition.  Inside a bucket, files are
 sorted by the key, so Parquet row-group statistics skip most of the
-remaining data too.  The key name and ``n`` are stored beside the data in a
+remaining data too.  The key name, ``n`` and the schema are stored beside the data in a
 ``_layout`` folder (names starting with ``_`` are ignored by data readers).
 """
 
 from __future__ import annotations
 
+import json
 import posixpath
-import struct
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +21,6 @@ from pyspark.sql import types as T
 LAYOUT_DIR = "_layout"
 BUCKET = "bucket"
 
-# Layout descriptions already read or written by this process, by path.
-_KNOWN_LAYOUTS: dict[str, tuple[str, int]] = {}
-
 
 def bucket_of(key: Column | str, n: int) -> Column:
     """Bucket number in ``0 .. n - 1`` of a BIGINT key.
@@ -58,78 +55,40 @@ def write_clustered(
     )
     spark.catalog.refreshByPath(path)
     meta = spark.createDataFrame(
-        [(key, n)],
-        T.StructType(
-            [T.StructField("key", T.StringType()), T.StructField("buckets", T.IntegerType())]
-        ),
+        [(key, n, out.select(*df.columns, BUCKET).schema.json())], "key string, buckets int, columns string"
     )
     meta.coalesce(1).write.mode("overwrite").json(posixpath.join(path, LAYOUT_DIR))
     spark.catalog.refreshByPath(path)
-    _KNOWN_LAYOUTS[path] = (key, n)
 
 
-def layout_of(spark: SparkSession, path: str) -> tuple[str, int]:
-    """(key name, bucket count) stored with a clustered table.
+def layout_of(spark: SparkSession, path: str) -> tuple[str, int, T.StructType]:
+    """(key name, bucket count, schema) stored with a clustered table.
 
-    Read once per process and path; a rewrite through :func:`write_clustered`
-    updates the remembered value.
+    Read on every use, since another process may have rewritten the table.
     """
-    if path in _KNOWN_LAYOUTS:
-        return _KNOWN_LAYOUTS[path]
-    row = spark.read.schema("key string, buckets int").json(
+    row = spark.read.schema("key string, buckets int, columns string").json(
         posixpath.join(path, LAYOUT_DIR)
     ).first()
-    if row is None:
+    if row is None or row["columns"] is None:
         raise ValueError(f"{path} holds no layout description")
-    _KNOWN_LAYOUTS[path] = (row["key"], int(row["buckets"]))
-    return _KNOWN_LAYOUTS[path]
-
+    return row["key"], int(row["buckets"]), T.StructType.fromJson(json.loads(row["columns"]))
 
-# Seed of Spark's xxhash64 SQL function.
-XXHASH64_SEED = 42
 
+def read_clustered(spark: SparkSession, path: str) -> DataFrame:
+    """The whole table; its stored schema makes an empty one readable too."""
+    return spark.read.schema(layout_of(spark, path)[2]).parquet(path)
 
-def bucket_number(spark: SparkSession, value: int, n: int) -> int:
-    """Bucket of one key value, as :func:`bucket_of` computes it.
 
-    Spark's ``xxhash64`` of a BIGINT is XXH64 of its eight little-endian
-    bytes with seed 42, so the driver computes it directly with the
-    ``xxhash`` package; without it, Spark evaluates the expression.
-    """
-    try:
-        import xxhash
-    except ImportError:
-        literal = F.lit(value).cast("long")
-        return spark.range(1).select(bucket_of(literal, n)).first()[0]
-    h = xxhash.xxh64_intdigest(struct.pack("<q", value), seed=XXHASH64_SEED)
-    if h >= 2**63:
-        h -= 2**64
-    return h % n
-
-
-def read_clustered(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
-def lookup(
-    spark: SparkSession, path: str, value: int, schema: T.StructType | None = None
-) -> DataFrame:
+def lookup(spark: SparkSession, path: str, value: int) -> DataFrame:
     """Rows of one key from a clustered table, reading only its bucket.
 
-    Only the key's bucket folder is listed and scanned (``basePath`` keeps
-    the bucket column); inside it, files are sorted by the key, so the
-    pushed equality filter skips row groups that cannot hold it.
+    The bucket of a literal key folds to a partition filter at planning time;
+    inside the bucket, files are sorted by the key, so the pushed equality
+    filter skips row groups that cannot hold it.  No rows if the key is absent.
     """
-    key, n = layout_of(spark, path)
-    b = bucket_number(spark, value, n)
-    reader = spark.read.option("basePath", path)
-    if schema is not None:
-        reader = reader.schema(schema)
-    table = reader.parquet(posixpath.join(path, f"{BUCKET}={b}"))
+    key, n, schema = layout_of(spark, path)
     literal = F.lit(value).cast("long")
+    table = spark.read.schema(schema).parquet(path)
     return table.where((F.col(BUCKET) == bucket_of(literal, n)) & (F.col(key) == literal))
 
 
@@ -140,7 +99,7 @@ def lookup_many(spark: SparkSession, path: str, values: DataFrame) -> DataFrame:
     brought to the driver and become a partition filter; the keys
     themselves stay distributed and are matched with a semi join.
     """
-    key, n = layout_of(spark, path)
+    key, n, _ = layout_of(spark, path)
     wanted = values.select(F.col(values.columns[0]).cast("long").alias(key)).where(
         F.col(key).isNotNull()
     ).distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinemetrics.operators import approx
 from cinemetrics.sources.tables import read_movies, read_ratings
@@ -39,8 +40,9 @@ def approx_heavy_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A reproducible 1% Bernoulli sample of ratings rows."""
-    return approx.sample_ratings(read_ratings(spark, data_dir), SAMPLE_FRACTION, SAMPLE_SEED)
+    """A reproducible 1% sample of ratings rows, the same however the file is split."""
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    return approx.sample_ratings(read_ratings(spark, data_dir), SAMPLE_FRACTION, SAMPLE_SEED, place)
 
 
 # Exact answers the estimates are checked against.

@@ -17,7 +17,6 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cinemetrics.operators import enrich, layout, quality
 from cinemetrics.plans import exercise
@@ -76,8 +75,18 @@ def ingest_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- user-clustered layout ----------------------------------------------------
 
 
+def delivery_tag(spark: SparkSession, path: str) -> str:
+    """Tag of the files of a table: it changes when any is added, removed or rewritten."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root)
+    seen = sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files)
+    return hashlib.sha1(repr(seen).encode()).hexdigest()[:12]
+
+
 def clustered_path(spark: SparkSession, data_dir: str) -> str:
-    return work_path(spark, "ratings_by_user", source_tag(data_dir))
+    """Each delivery of ratings has a layout of its own, so none is out of date."""
+    delivery = delivery_tag(spark, table_path(data_dir, "ratings"))
+    return work_path(spark, "ratings_by_user", source_tag(data_dir), delivery)
 
 
 def write_ratings_by_user(
@@ -101,11 +110,6 @@ def _ensure_clustered(spark: SparkSession, data_dir: str) -> str:
 
 _LIKED_COLUMNS = ["user_id", "movie_id", "rating", "rating_timestamp", "liked"]
 
-CLUSTERED_SCHEMA = T.StructType(
-    RATINGS.fields
-    + [T.StructField("liked", T.IntegerType()), T.StructField(layout.BUCKET, T.IntegerType())]
-)
-
 
 def cluster_ratings_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the user-clustered layout (overwriting) and read it back."""
@@ -118,7 +122,7 @@ def user_ratings_indexed(
 ) -> DataFrame:
     """One user's ratings read from the clustered layout: one bucket scanned."""
     path = _ensure_clustered(spark, data_dir)
-    return layout.lookup(spark, path, user_id, CLUSTERED_SCHEMA).select(*_LIKED_COLUMNS)
+    return layout.lookup(spark, path, user_id).select(*_LIKED_COLUMNS)
 
 
 def user_ratings_batch_lookup(
@@ -147,7 +151,7 @@ def store_latest(ratings: DataFrame, path: str, n: int = CLUSTER_BUCKETS) -> Non
 
 def merge_latest(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Upsert a batch of ratings into the stored latest-ratings table."""
-    _, n = layout.layout_of(spark, path)
+    _, n, _ = layout.layout_of(spark, path)
 
     def combine(rows: DataFrame) -> DataFrame:
         return quality.latest_ratings(rows.drop(layout.BUCKET))

@@ -12,6 +12,9 @@ from cinemetrics.operators import layout
 from cinemetrics.schema import RATINGS
 
 VERSION = "batch_id"
+# Spark ignores a file dated this long before the newest one it has seen.  Its
+# own default is a week; deliveries may be much later than that.
+MAX_FILE_AGE = "36500d"
 
 
 def ratings_stream(
@@ -19,6 +22,7 @@ def ratings_stream(
     source_dir: str,
     glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    max_file_age: str = MAX_FILE_AGE,
 ) -> DataFrame:
     """Ratings files in ``source_dir`` as a stream, oldest file first.
 
@@ -29,6 +33,7 @@ def ratings_stream(
         spark.readStream.schema(RATINGS)
         .option("pathGlobFilter", glob)
         .option("latestFirst", "false")
+        .option("maxFileAge", max_file_age)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

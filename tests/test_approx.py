@@ -66,14 +66,30 @@ def test_heavy_titles(spark, data_root, folder):
             assert title not in got
 
 
-def test_heavy_fraction_bounds_error(spark):
-    from cinemetrics.operators.approx import heavy_sample_fraction
-
-    assert heavy_sample_fraction(1000, 0.01, 0.001) == 1.0
-    f = heavy_sample_fraction(10**12, 0.01, 0.001)
-    assert 0 < f < 1e-4
-    # Sampled rows: about 25 / margin^2 = 2.5e7 whatever the table size.
-    assert abs(f * 10**12 - 2.5e7) < 1
+def test_heavy_titles_where_the_sketch_must_approximate(spark):
+    """Far more titles than the sketch follows; two of them are heavy."""
+    from pyspark.sql import functions as F
+
+    from cinemetrics.operators import approx as ops
+
+    ids = spark.range(200_000).select(
+        F.when(F.col("id") % 50 == 0, -1).when(F.col("id") % 80 == 1, -2).otherwise(F.col("id")).alias("movie_id")
+    )
+    movies = ids.distinct().withColumn("title", F.concat(F.lit("t"), "movie_id"))
+    exact = {r.title: r["count"] for r in ids.join(movies, "movie_id").groupBy("title").count().where("count > 1").collect()}
+    got = {r.title: r.n_est for r in ops.approx_heavy_titles(movies, ids, tracked=8_192).collect()}
+    assert set(got) == {"t-1", "t-2"}
+    assert all(abs(n - exact[title]) <= 0.001 * 200_000 for title, n in got.items())
+
+
+def test_sample_does_not_depend_on_the_split_size(spark, data_root):
+    key, rows = "spark.sql.files.maxPartitionBytes", []
+    before = spark.conf.get(key)
+    for size in ("128m", "300k"):
+        spark.conf.set(key, size)
+        rows.append(sorted(map(str, approx.sample_ratings(spark, f"{data_root}/sf0.01").collect())))
+    spark.conf.set(key, before)
+    assert rows[0] and rows[0] == rows[1]
 
 
 def test_sample_is_reproducible_and_sized(spark, data_root):

@@ -60,17 +60,6 @@ def test_indexed_lookup_reads_one_bucket(spark, small_dir):
     assert len({f.split("bucket=")[1].split("/")[0] for f in files}) <= 1
 
 
-def test_driver_bucket_matches_spark(spark):
-    from cinemetrics.operators import layout
-
-    values = [0, 1, -1, 255, 2**31, -(2**31), 2**63 - 1, -(2**63), 10**11, 20000000, 987654321]
-    values += list(range(-50, 50))
-    df = spark.createDataFrame([(v,) for v in values], "v long")
-    for n in (1, 7, 64, 1000):
-        want = {r.v: r.b for r in df.select("v", layout.bucket_of("v", n).alias("b")).collect()}
-        assert {v: layout.bucket_number(spark, v, n) for v in values} == want
-
-
 def test_per_group_top_k_limits_before_the_shuffle(spark, small_dir):
     from cinemetrics.plans import titles
 
@@ -104,8 +93,9 @@ def test_batch_lookup_reads_only_listed_buckets(spark, small_dir):
     listed = spark.createDataFrame([(255,), (255,), (294,), (None,)], "user_id long")
     df = storage.user_ratings_batch_lookup(spark, small_dir, listed)
     path = storage.clustered_path(spark, small_dir)
-    _, n = layout.layout_of(spark, path)
-    wanted = {layout.bucket_number(spark, u, n) for u in (255, 294)}
+    _, n, _ = layout.layout_of(spark, path)
+    known = listed.where("user_id is not null")
+    wanted = {r.b for r in known.select(layout.bucket_of("user_id", n).alias("b")).collect()}
     import re
 
     [line] = [x for x in plan_of(df).splitlines() if "PartitionFilters" in x]
