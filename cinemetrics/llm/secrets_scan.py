@@ -66,32 +66,32 @@ def literal_weight(literal: str) -> float:
     return min(1.0, entropy / 3.5) * (1.0 if kinds > 1 else 0.6)
 
 
-def resolve(value: str, constants: dict[str, str]) -> str:
-    """The literal a value stands for; names of known constants are replaced."""
-    if value in constants:
-        return constants[value]
+def joined(value: str, constants: dict[str, tuple[str, int, int]]) -> str:
+    """The literal of a quoted value; names joined to it are replaced."""
     if value[:1] not in "\"'":
         return value
-    return "".join(p[1:-1] if p[0] in "\"'" else constants.get(p, "") for p in PART.findall(value))
+    return "".join(p[1:-1] if p[0] in "\"'" else constants.get(p, ("",))[0] for p in PART.findall(value))
 
 
 def assigned_literals(text: str) -> list[tuple[int, int, float]]:
-    """(start, end, score) of the values given to sensitive names."""
-    found: list[tuple[int, int, float]] = []
-    constants: dict[str, str] = {}
+    """(start, end, score) of the literals given to sensitive names.
+
+    Where the value is the name of a constant, the place is that of its literal.
+    """
+    found: dict[tuple[int, int], float] = {}
+    constants: dict[str, tuple[str, int, int]] = {}
     at = 0
     for line in text.split("\n"):
         if "=" in line or ":" in line:
             for m in PAIR.finditer(line):
                 name, value = m["name"].strip("\"'"), m["value"]
-                literal = resolve(value, constants)
-                constants[name] = literal
-                if weight := name_weight(name):
-                    score = weight * literal_weight(literal)
-                    if score >= MIN_SCORE:
-                        found.append((at + m.start("value"), at + m.end("value"), round(score, 3)))
+                here = (joined(value, constants), at + m.start("value"), at + m.end("value"))
+                literal, start, end = constants[name] = constants.get(value, here)
+                score = name_weight(name) * literal_weight(literal)
+                if score >= MIN_SCORE:
+                    found[start, end] = max(score, found.get((start, end), 0.0))
         at += len(line) + 1
-    return found
+    return [(start, end, round(score, 3)) for (start, end), score in found.items()]
 
 
 def finder() -> Callable[[str], list[Span]]:
