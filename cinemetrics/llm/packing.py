@@ -82,7 +82,7 @@ def dissolve(bins: list[list[int]], lengths: np.ndarray, size: int) -> list[list
 
 
 def _best_exchange(low, others, pieces, homes, lengths, room):
-    """(pieces that leave, their new home, piece that comes back) with most gain."""
+    """(pieces that leave, their new home, piece that comes back): the best step."""
     best, found = 0, None
     free = room[others]
     for p in low:
@@ -93,10 +93,11 @@ def _best_exchange(low, others, pieces, homes, lengths, room):
         return found
     for out in [*([p] for p in low), *(list(pair) for pair in combinations(low[:64], 2))]:
         gain = int(lengths[out].sum()) - lengths[pieces]
-        gain = np.where((gain > 0) & (gain <= room[homes]), gain, 0)
-        if len(gain) and gain.max() > best:
-            at = int(np.argmax(gain))
-            best, found = int(gain[at]), (out, int(homes[at]), int(pieces[at]))
+        # An exchange that fills a sequence to the last place beats any other.
+        worth = np.where((gain > 0) & (gain <= room[homes]), gain + (gain == room[homes]) * gain.max(initial=0), 0)
+        if len(worth) and worth.max() > best:
+            at = int(np.argmax(worth))
+            best, found = int(worth[at]), (out, int(homes[at]), int(pieces[at]))
     return found
 
 
