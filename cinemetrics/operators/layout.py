@@ -61,7 +61,7 @@ def write_clustered(
     spark.catalog.refreshByPath(path)
 
 
-def layout_of(spark: SparkSession, path: str) -> tuple[str, int, T.StructType]:
+def description(spark: SparkSession, path: str) -> tuple[str, int, T.StructType]:
     """(key name, bucket count, schema) stored with a clustered table.
 
     Read on every use, since another process may have rewritten the table.
@@ -74,9 +74,14 @@ def layout_of(spark: SparkSession, path: str) -> tuple[str, int, T.StructType]:
     return row["key"], int(row["buckets"]), T.StructType.fromJson(json.loads(row["columns"]))
 
 
+def layout_of(spark: SparkSession, path: str) -> tuple[str, int]:
+    """(key name, bucket count) of a clustered table."""
+    return description(spark, path)[:2]
+
+
 def read_clustered(spark: SparkSession, path: str) -> DataFrame:
     """The whole table; its stored schema makes an empty one readable too."""
-    return spark.read.schema(layout_of(spark, path)[2]).parquet(path)
+    return spark.read.schema(description(spark, path)[2]).parquet(path)
 
 
 def lookup(spark: SparkSession, path: str, value: int) -> DataFrame:
@@ -86,7 +91,7 @@ def lookup(spark: SparkSession, path: str, value: int) -> DataFrame:
     inside the bucket, files are sorted by the key, so the pushed equality
     filter skips row groups that cannot hold it.  No rows if the key is absent.
     """
-    key, n, schema = layout_of(spark, path)
+    key, n, schema = description(spark, path)
     literal = F.lit(value).cast("long")
     table = spark.read.schema(schema).parquet(path)
     return table.where((F.col(BUCKET) == bucket_of(literal, n)) & (F.col(key) == literal))
@@ -99,7 +104,7 @@ def lookup_many(spark: SparkSession, path: str, values: DataFrame) -> DataFrame:
     brought to the driver and become a partition filter; the keys
     themselves stay distributed and are matched with a semi join.
     """
-    key, n, _ = layout_of(spark, path)
+    key, n = layout_of(spark, path)
     wanted = values.select(F.col(values.columns[0]).cast("long").alias(key)).where(
         F.col(key).isNotNull()
     ).distinct()
