@@ -67,7 +67,7 @@ def pattern_spans(text: str) -> list[Span]:
     found += [
         ("ip", *m.span(), True, 1.0)
         for m in IP.finditer(text)
-        if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))
+        if all(len(p := part.lstrip("0")) < 4 and int(p or 0) < 256 for part in m[0].split("."))
     ]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 16:
