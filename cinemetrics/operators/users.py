@@ -88,75 +88,43 @@ def user_cohort_retention(ratings: DataFrame) -> DataFrame:
     )
 
 
-def user_sessions(ratings: DataFrame, gap: int = 1800) -> DataFrame:
-    """Rating sessions: per user, bursts separated by more than ``gap`` seconds.
-
-    Skew-safe plan, with no window over all of one user's rows:
-
-    1. Reduce to distinct (user, time, film) cells with counts; partial
-       aggregation before the shuffle collapses exact repeats, however many.
-    2. Cut time into slots of ``gap`` seconds and partition the cells by
-       (user, slot).  Within a slot, a cell starts a session when the
-       previous cell of the slot is more than ``gap`` earlier (equal times
-       have gap 0).  The first cell of a slot is decided by the last time
-       of the user's previous non-empty slot.
-    3. That last time, and the session still open when a slot begins, come
-       from a window per user over one summary row per slot; the number of
-       such rows is bounded by the time span divided by ``gap``, not by how
-       many ratings the user gave.
-    4. Each cell gets its session start (the latest start at or before it
-       in its slot, else the carried one) and sessions are aggregated.
-
-    Steps 2 to 4 run on the one (user, slot) partitioning; only the small
-    slot summaries and the final session rows are shuffled again.
-    """
+def session_cells(ratings: DataFrame, gap: int = 1800) -> DataFrame:
+    """Ratings summed up per user, slot of ``gap`` seconds and film."""
     base = ratings.where(F.col("user_id").isNotNull() & F.col("rating_timestamp").isNotNull())
-    ts = F.col("rating_timestamp")
-    cells = (
-        base.withColumn("slot", F.floor(ts / gap))
-        .groupBy("user_id", "slot", "rating_timestamp", "movie_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .repartition("user_id", "slot")
-    )
-    in_slot = Window.partitionBy("user_id", "slot").orderBy("rating_timestamp")
-    stepped = cells.withColumn("prev", F.lag("rating_timestamp").over(in_slot))
-    inner_start = F.col("prev").isNotNull() & (ts - F.col("prev") > gap)
-    slots = stepped.groupBy("user_id", "slot").agg(
+    return base.groupBy("user_id", F.floor(F.col("rating_timestamp") / gap).alias("slot"), "movie_id").agg(
         F.min("rating_timestamp").alias("first_ts"),
         F.max("rating_timestamp").alias("last_ts"),
-        F.max(F.when(inner_start, ts)).alias("inner_last_start"),
+        F.count(F.lit(1)).alias("n"),
     )
+
+
+def user_sessions(ratings: DataFrame, gap: int = 1800) -> DataFrame:
+    """Rating sessions: per user, bursts separated by more than ``gap`` seconds."""
+    return sessions_of(session_cells(ratings, gap), gap)
+
+
+def sessions_of(cells: DataFrame, gap: int = 1800) -> DataFrame:
+    """Sessions from the cells of one or several batches of ratings.
+
+    All ratings of a user in one slot belong to one session, so sessions are
+    decided by a window per user over one row per slot.  Their number is
+    bounded by the time span divided by ``gap``, not by how many ratings the
+    user gave.
+    """
     by_user = Window.partitionBy("user_id").orderBy("slot")
-    before = by_user.rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = F.lag("last_ts").over(by_user)
-    opens = slots.select(
-        "user_id",
-        "slot",
-        "first_ts",
-        "inner_last_start",
-        (prev_last.isNull() | (F.col("first_ts") - prev_last > gap)).alias("first_starts"),
-    )
-    carried = opens.select(
-        "user_id",
-        "slot",
-        "first_ts",
-        "first_starts",
-        F.max(
-            F.coalesce("inner_last_start", F.when(F.col("first_starts"), F.col("first_ts")))
-        ).over(before).alias("carried_start"),
-    )
-    is_start = inner_start | (
-        (ts == F.col("first_ts")) & F.col("first_starts") & F.col("prev").isNull()
+    slots = (
+        cells.groupBy("user_id", "slot")
+        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+        .withColumn("before", F.lag("last_ts").over(by_user))
     )
-    # A range frame includes every cell with the same time, so cells tied
-    # with a session's first cell see that start whatever their order.
-    upto = in_slot.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    labelled = stepped.join(carried, ["user_id", "slot"]).withColumn(
-        "session_start",
-        F.coalesce(F.max(F.when(is_start, ts)).over(upto), F.col("carried_start")),
+    starts = F.col("before").isNull() | (F.col("first_ts") - F.col("before") > gap)
+    # Starts only grow with time, so the latest one is the largest so far.
+    opened = slots.select(
+        "user_id", "slot", F.max(F.when(starts, F.col("first_ts"))).over(by_user).alias("session_start")
     )
+    labelled = cells.join(opened, ["user_id", "slot"])
     return labelled.groupBy("user_id", "session_start").agg(
-        F.max("rating_timestamp").alias("session_end"),
+        F.max("last_ts").alias("session_end"),
         F.sum("n").cast("long").alias("n_ratings"),
         F.count_distinct("movie_id").alias("n_movies"),
     )
