@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinemetrics.functions import year_bounds
 from cinemetrics.operators import enrich, layout, quality
 from cinemetrics.plans import exercise
 from cinemetrics.schema import MOVIES, RATINGS, conform
@@ -177,20 +178,19 @@ def write_enriched(
     """Write the enriched fact table partitioned by ``rating_year``.
 
     Without ``years`` the whole table is replaced.  With a list of years
-    only those years' partitions are rewritten (dynamic partition
-    overwrite); the others are left untouched.
+    only those years' partitions are replaced, also where a year has no rows
+    any more; the others are left untouched.
     """
-    table = enrich.enriched_ratings(ratings, movies, LIKE_THRESHOLD, "UTC")
-    writer_mode = "static"
-    if years is not None:
-        table = table.where(F.col("rating_year").isin(list(years)))
-        writer_mode = "dynamic"
-    (
-        table.write.mode("overwrite")
-        .option("partitionOverwriteMode", writer_mode)
-        .partitionBy("rating_year")
-        .parquet(path)
-    )
+    if years is None:
+        table = enrich.enriched_ratings(ratings, movies, LIKE_THRESHOLD, "UTC")
+        table.write.mode("overwrite").partitionBy("rating_year").parquet(path)
+        return
+    seconds = F.col("rating_timestamp")
+    for year in years:
+        start, end = year_bounds(year)
+        of_year = ratings.where((seconds >= start) & (seconds < end))
+        table = enrich.enriched_ratings(of_year, movies, LIKE_THRESHOLD, "UTC").drop("rating_year")
+        table.write.mode("overwrite").parquet(posixpath.join(path, f"rating_year={year}"))
 
 
 def enriched_path(spark: SparkSession, data_dir: str) -> str:
