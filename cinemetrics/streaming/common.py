@@ -5,10 +5,9 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetrics.operators import layout
 from cinemetrics.schema import RATINGS
 
 VERSION = "batch_id"
@@ -60,54 +59,28 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         return None
 
 
-def upsert_keyed(
-    batch: DataFrame, batch_id: int, path: str, keys: list[str], buckets: int = 16
-) -> None:
-    """Insert or replace rows by ``keys`` in a stored table, idempotently.
+def append_changes(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Store the rows a batch changed, in a partition of their own.
 
-    Each row carries the id of the batch that wrote it; when a key is
-    written twice the row of the later batch wins, and replaying a batch
-    writes the very same rows again.  The table is bucketed by a hash of
-    the first key, and only the buckets a batch touches are rewritten.
+    A batch only ever replaces its own earlier copy, so a replay after a
+    failure writes the same rows again and loses none of the others.
     """
-    spark = batch.sparkSession
-    rows = batch.withColumn(VERSION, F.lit(batch_id).cast("long"))
-    hash_key = "__key_hash"
+    batch.write.mode("overwrite").parquet(posixpath.join(path, f"{VERSION}={batch_id}"))
 
-    def with_hash(df: DataFrame) -> DataFrame:
-        return df.withColumn(hash_key, F.xxhash64(*keys))
 
-    def newest(df: DataFrame) -> DataFrame:
-        order = Window.partitionBy(*keys).orderBy(F.desc(VERSION))
-        return (
-            df.withColumn("__rank", F.row_number().over(order))
-            .where("__rank = 1")
-            .drop("__rank")
-        )
+def read_newest(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """The columns of ``schema``, one row per key: the one its latest batch wrote.
 
-    if read_if_exists(spark, path) is None:
-        layout.write_clustered(with_hash(newest(rows)), path, hash_key, buckets)
-        return
-    _, n = layout.layout_of(spark, path)
-
-    def combine(df: DataFrame) -> DataFrame:
-        return newest(df.drop(layout.BUCKET))
-
-    layout.merge_into_buckets(spark, path, with_hash(rows), combine, hash_key, n)
-
-
-def read_keyed(
-    spark: SparkSession, path: str, columns: list[str], empty_schema: str | None = None
-) -> DataFrame:
-    """The stored keyed table; an empty one of ``empty_schema`` if no batch
-    has written it yet (a stream that found no files)."""
-    stored = read_if_exists(spark, path)
-    if stored is None:
-        if empty_schema is None:
-            raise FileNotFoundError(path)
-        return spark.createDataFrame([], empty_schema).select(*columns)
+    Empty if no batch has written yet (a stream that found no files).
+    """
     spark.catalog.refreshByPath(path)
-    return spark.read.parquet(path).select(*columns)
+    changes = read_if_exists(spark, path, f"{schema}, {VERSION} bigint")
+    if changes is None:
+        return spark.createDataFrame([], schema)
+    columns = [c for c in changes.columns if c != VERSION]
+    values = F.struct(*(c for c in columns if c not in keys))
+    newest = changes.groupBy(*keys).agg(F.max_by(values, VERSION).alias("newest"))
+    return newest.select(*keys, "newest.*").select(*columns)
 
 
 def stream_folder(base: str, *parts: str) -> str:

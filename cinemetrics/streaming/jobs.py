@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetrics.functions import columns as C
-from cinemetrics.operators import layout, users
+from cinemetrics.operators import users
 from cinemetrics.schema import RATING_COLUMNS, RATINGS
 from cinemetrics.streaming.common import (
     VERSION,
+    append_changes,
     ratings_stream,
     read_if_exists,
-    read_keyed,
+    read_newest,
     run_until_caught_up,
     stream_folder,
-    upsert_keyed,
 )
 
 
@@ -60,11 +60,11 @@ def rating_distribution(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert_keyed(batch, batch_id, table, ["rating"], buckets=4)
+        append_changes(batch, batch_id, table)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish)
     run_until_caught_up(writer, stream_folder(base, "checkpoint"))
-    return read_keyed(spark, table, ["rating", "count"], "rating int, count bigint")
+    return read_newest(spark, table, ["rating"], "rating int, count bigint")
 
 
 def hourly_ratings(
@@ -93,16 +93,11 @@ def hourly_ratings(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert_keyed(batch, batch_id, table, ["window_start"], buckets=16)
+        append_changes(batch, batch_id, table)
 
     writer = hourly.writeStream.outputMode("update").foreachBatch(publish)
     run_until_caught_up(writer, stream_folder(base, "checkpoint"))
-    return read_keyed(
-        spark,
-        table,
-        ["window_start", "n_ratings", "n_liked"],
-        "window_start bigint, n_ratings bigint, n_liked bigint",
-    )
+    return read_newest(spark, table, ["window_start"], "window_start bigint, n_ratings bigint, n_liked bigint")
 
 
 def daily_title_counts(
@@ -125,7 +120,7 @@ def daily_title_counts(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert_keyed(batch, batch_id, table, ["day", "title"], buckets=16)
+        append_changes(batch, batch_id, table)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish)
     run_until_caught_up(writer, stream_folder(base, "checkpoint"))
@@ -143,9 +138,7 @@ def daily_top_titles(
 ) -> DataFrame:
     """Per UTC day, the ``k`` titles rated most often (ties: title, null last)."""
     table = daily_title_counts(spark, source_dir, movies, base, glob, max_files)
-    counts = read_keyed(
-        spark, table, ["day", "title", "rating_count"], "day date, title string, rating_count bigint"
-    )
+    counts = read_newest(spark, table, ["day", "title"], "day date, title string, rating_count bigint")
     order = Window.partitionBy("day").orderBy(F.desc("rating_count"), F.asc_nulls_last("title"))
     return (
         counts.withColumn("rank", F.row_number().over(order))
@@ -181,16 +174,11 @@ def title_counts_upsert(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert_keyed(batch, batch_id, table, ["title"], buckets=16)
+        append_changes(batch, batch_id, table)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(publish)
     run_until_caught_up(writer, stream_folder(base, "checkpoint"))
-    stored = read_keyed(
-        spark,
-        table,
-        ["title", "n_ratings", "sum_rating", "n_rated"],
-        "title string, n_ratings bigint, sum_rating bigint, n_rated bigint",
-    )
+    stored = read_newest(spark, table, ["title"], "title string, n_ratings bigint, sum_rating bigint, n_rated bigint")
     return stored.select(
         "title",
         "n_ratings",
@@ -199,9 +187,6 @@ def title_counts_upsert(
     )
 
 
-SESSION_BUCKETS = 16
-
-
 def user_sessions(
     spark: SparkSession,
     source_dir: str,
@@ -212,72 +197,22 @@ def user_sessions(
 ) -> DataFrame:
     """Rating sessions per user over the stream; late rows merge sessions.
 
-    Each batch stores its rows under (user bucket, batch id), replacing
-    that batch's earlier copy if it is replayed.  Then only the users in
-    the batch have their sessions recomputed, from their stored rows, with
-    the same skew-safe operator as the batch job; the session table's
-    touched buckets are rewritten with those sessions plus the unchanged
-    sessions of the other users in the same buckets.  The final table
-    equals the batch result whatever the arrival order.
+    Each batch stores its ratings summed up per user, time slot and film;
+    sessions are derived from these cells when the table is read.  So a batch
+    costs what it holds, and the result equals that of the batch job whatever
+    the arrival order.
     """
     cells_path = stream_folder(base, "cells")
-    sessions_path = stream_folder(base, "sessions")
-    columns = ["user_id", "session_start", "session_end", "n_ratings", "n_movies"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            _publish_session_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _publish_session_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = (
-            batch.select(*RATING_COLUMNS)
-            .withColumn(layout.BUCKET, layout.bucket_of("user_id", SESSION_BUCKETS))
-            .withColumn(VERSION, F.lit(batch_id).cast("long"))
-        )
-        touched = [r[0] for r in rows.select(layout.BUCKET).distinct().collect()]
-        if not touched:
-            return
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(layout.BUCKET, VERSION)
-            .parquet(cells_path)
-        )
-        spark.catalog.refreshByPath(cells_path)
-        movers = rows.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-        history = (
-            spark.read.parquet(cells_path)
-            .where(F.col(layout.BUCKET).isin(touched))
-            .join(movers, "user_id", "left_semi")
-        )
-        fresh = users.user_sessions(history.select(*RATING_COLUMNS), gap).select(*columns)
-        stored = read_if_exists(spark, sessions_path)
-        if stored is not None:
-            kept = (
-                stored.where(F.col(layout.BUCKET).isin(touched))
-                .join(movers, "user_id", "left_anti")
-                .select(*columns)
-            )
-            fresh = fresh.unionByName(kept)
-        (
-            fresh.withColumn(layout.BUCKET, layout.bucket_of("user_id", SESSION_BUCKETS))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(layout.BUCKET)
-            .parquet(sessions_path)
-        )
-        spark.catalog.refreshByPath(sessions_path)
+        append_changes(users.session_cells(batch, gap), batch_id, cells_path)
 
     stream = ratings_stream(spark, source_dir, glob, max_files)
-    writer = stream.writeStream.foreachBatch(publish)
-    run_until_caught_up(writer, stream_folder(base, "checkpoint"))
-    stored = read_if_exists(spark, sessions_path)
-    if stored is None:
-        return users.user_sessions(spark.createDataFrame([], RATINGS), gap).select(*columns)
-    return stored.select(*columns)
+    run_until_caught_up(stream.writeStream.foreachBatch(publish), stream_folder(base, "checkpoint"))
+    spark.catalog.refreshByPath(cells_path)
+    empty = users.session_cells(spark.createDataFrame([], RATINGS), gap)
+    stored = read_if_exists(spark, cells_path, empty.schema)
+    return users.sessions_of(empty if stored is None else stored, gap)
 
 
 def late_ratings_dropped(
