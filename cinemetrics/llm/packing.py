@@ -1,28 +1,33 @@
 """Packing documents into training sequences of a fixed length.
 
-Each task packs the documents it reads, so no token is shuffled and a lost
-executor only costs its own tasks.  Pieces are first placed best fit, longest
-first; then a local search dissolves underfull sequences: it moves a piece out
-of the emptiest one, or exchanges one or two of its pieces for a shorter one
+The whole table is packed as one: only the number of pieces of each length
+decides which lengths share a sequence, and that is a small table however many
+documents there are.  Pieces are first placed best fit, longest first; then a
+local search dissolves underfull sequences: it moves a piece out of the
+emptiest one, or exchanges one or two of its pieces for a shorter one
 elsewhere.  Every step raises the sum of squared fills, so the search ends.
-Whatever is still underfull waits for the task's next documents.
+The pieces of each task then get their places by length and order.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinemetrics.llm.rows import stored
 from cinemetrics.llm.tokens import list_array, small_batches, with_end, word_tokenizer
 
 BATCH_PIECES = 16_384
-# Of one batch, at most so many underfull sequences are packed again with the next.
-KEPT_OPEN = 64
+# A table of places up to this many rows (40 bytes each) is sent to every task.
+BROADCAST_PLACES = 1_000_000
+# Ranks of pieces among those of their length stay below 1 << RANK_BITS.
+RANK_BITS = 40
 
 
 def best_fit(lengths: np.ndarray, size: int) -> list[list[int]]:
@@ -105,6 +110,46 @@ def pack(lengths: np.ndarray, size: int) -> list[list[int]]:
     return dissolve(best_fit(lengths, size), lengths, size)
 
 
+def sequence_patterns(counts: np.ndarray, size: int, batch_pieces: int = BATCH_PIECES) -> Counter[tuple[int, ...]]:
+    """How often each combination of lengths makes a sequence.
+
+    ``counts[n]`` is the number of pieces of length n.  Many pieces are packed
+    as equal copies of a smaller set with the same mix of lengths.  What the
+    copies leave over, and the emptiest eighth of their sequences, is packed
+    again, until one set holds all that is left.
+    """
+    left, found = counts.astype(np.int64), Counter()
+    while total := int(left.sum()):
+        # At most size pieces a copy are left over, so half of all are placed.
+        copies = max(1, total // max(batch_pieces, 2 * size))
+        lengths = np.repeat(np.arange(len(left)), left // copies)
+        bins = sorted((lengths[b] for b in pack(lengths, size)), key=lambda b: int(b.sum()))
+        again = sum(int(b.sum()) < size for b in bins[: len(bins) // 8]) if copies > 1 else 0
+        for b in bins[again:]:
+            found[tuple(b.tolist())] += copies
+        left -= copies * np.bincount(np.concatenate(bins[again:]), minlength=len(left))
+    return found
+
+
+def slots(patterns: Counter[tuple[int, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the pieces of each length go, as runs of pieces.
+
+    Returns the key of each run's first piece (length and rank), its sequence
+    and its offset.  The next piece of a run has the same offset in the next
+    sequence.
+    """
+    runs, ranks, sequence = [], Counter(), 0
+    for lengths, copies in patterns.items():
+        offset = 0
+        for length in lengths:
+            runs.append(((length << RANK_BITS) + ranks[length], sequence, offset))
+            ranks[length] += copies
+            offset += length
+        sequence += copies
+    keys, sequences, offsets = np.array(sorted(runs), np.int64).reshape(-1, 3).T
+    return keys, sequences, offsets
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer: str,
@@ -118,62 +163,92 @@ def pack_documents(
 
     A document is its ids and ``end_id``; only one longer than ``size`` is cut,
     into pieces of ``size`` and a rest.  Returns a row per piece: doc_id, piece
-    (from 0), start (ids of the document before it), tokens, sequence_id and
-    offset (place in the sequence).  Null texts are empty documents of one id;
-    repeated rows are packed as often as they come; null ids are kept; other
-    columns are not used; an empty table gives no rows.  A task holds about
-    ``batch_pieces`` pieces at a time, whatever the size of its input.
+    (from 0), start (ids of the document before it), tokens, sequence_id (from
+    0) and offset (place in the sequence).  The pieces of a sequence can come
+    from any part of the table, so its rows need not stand together.
+
+    Null texts are empty documents of one id; repeated rows are packed as often
+    as they come; null ids are kept; other columns are not used; an empty table
+    gives no rows.  About ``batch_pieces`` lengths are packed at a time,
+    whatever the size of the table.
     """
+    # Small row groups, since each task holds one in memory.
+    read = _pieces(docs, tokenizer, end_id, size, id_col, text_col)
+    pieces = stored(read, "pieces", **{"parquet.block.size": 32 << 20})
+    counts = stored(pieces.groupBy("part", "length").agg(F.count("*").alias("held")), "counts")
+    per_length = np.zeros(size + 1, np.int64)
+    for length, held in counts.groupBy("length").agg(F.sum("held")).collect():
+        per_length[length] = held
+    places = stored(_places(counts, *slots(sequence_patterns(per_length, size, batch_pieces))), "places")
+    if places.count() <= BROADCAST_PLACES:
+        places = F.broadcast(places)
+    return pieces.join(places, ["part", "length"]).where("low <= nth and nth < high").select(
+        "doc_id", "piece", "start", "tokens", (F.col("sequence") + F.col("nth")).alias("sequence_id"), "offset"
+    )
+
+
+def _places(counts: DataFrame, keys: np.ndarray, sequences: np.ndarray, offsets: np.ndarray) -> DataFrame:
+    """For pieces low to high of a task's pieces of one length: the sequence of
+    a piece, less its nth, and the offset."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            length, first, held = (batch.column(c).to_numpy(False) for c in ("length", "first", "held"))
+            key = (length.astype(np.int64) << RANK_BITS) + first
+            low, high = (np.searchsorted(keys, k, "right") - 1 for k in (key, key + held - 1))
+            n = high - low + 1
+            row = np.repeat(np.arange(len(n)), n)
+            slot = low[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+            begins = keys[slot] - key[row]
+            ends = np.append(keys, np.iinfo(np.int64).max)[slot + 1] - key[row]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "part": batch.column("part").take(pa.array(row)),
+                    "length": batch.column("length").take(pa.array(row)),
+                    "low": pa.array(np.maximum(begins, 0)),
+                    "high": pa.array(np.minimum(ends, held[row])),
+                    "sequence": pa.array(sequences[slot] - begins),
+                    "offset": pa.array(offsets[slot]),
+                }
+            )
+
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = counts.withColumn("first", F.coalesce(F.sum("held").over(earlier), F.lit(0)))
+    return ranked.mapInArrow(run, "part int, length int, low long, high long, sequence long, offset long")
+
+
+def _pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int, id_col: str, text_col: str) -> DataFrame:
+    """All pieces with their length, and nth: how many of that length the task had before."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, held, part, sequence = word_tokenizer(tokenizer), [], 0, 0
+        coder, seen = word_tokenizer(tokenizer), np.zeros(size + 1, np.int64)
         for whole in batches:
             for batch in small_batches(whole, "text"):
-                part = batch.column("part")[0].as_py()
                 ids, counts = with_end(*coder.encode(batch.column("text").to_pylist()), end_id)
-                ends = np.cumsum(counts)
-                for doc, end, n in zip(batch.column("doc_id").to_pylist(), ends.tolist(), counts.tolist()):
-                    own = ids[end - n : end]
-                    held += [(doc, i, at, own[at : at + size].copy()) for i, at in enumerate(range(0, n, size))]
-                if len(held) >= batch_pieces:
-                    rows, used, held = _packed(held, size, part, sequence, last=False)
-                    sequence += used
-                    yield rows
-        if held:
-            yield _packed(held, size, part, sequence, last=True)[0]
+                cuts = -(-counts // size)
+                doc = np.repeat(np.arange(len(counts)), cuts)
+                piece = np.arange(len(doc)) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+                lengths = np.minimum(counts[doc] - piece * size, size)
+                order, here = np.argsort(lengths, kind="stable"), np.bincount(lengths, minlength=size + 1)
+                nth = np.empty(len(doc), np.int64)
+                nth[order] = np.arange(len(doc)) - np.repeat(np.cumsum(here) - here, here)
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "doc_id": batch.column("doc_id").take(pa.array(doc)),
+                        "piece": pa.array(piece, pa.int32()),
+                        "start": pa.array(piece * size, pa.int64()),
+                        "tokens": list_array(ids, lengths),
+                        "part": batch.column("part").take(pa.array(doc)),
+                        "length": pa.array(lengths, pa.int32()),
+                        "nth": pa.array(nth + seen[lengths], pa.int64()),
+                    }
+                )
+                seen += here
 
     read = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
         F.spark_partition_id().alias("part"),
     )
-    schema = "doc_id long, piece int, start long, tokens array<int>, sequence_id long, offset long"
+    schema = "doc_id long, piece int, start long, tokens array<int>, part int, length int, nth long"
     return read.mapInArrow(run, schema)
-
-
-def _packed(held: list[tuple], size: int, part: int, sequence: int, last: bool):
-    """(rows, number of sequences, pieces to pack again with the next documents)."""
-    lengths = np.array([len(p[3]) for p in held], np.int64)
-    bins = pack(lengths, size)
-    keep: list[tuple] = []
-    if not last:
-        bins.sort(key=lambda b: int(lengths[b].sum()))
-        open_bins = [b for b in bins[:KEPT_OPEN] if lengths[b].sum() < 0.98 * size]
-        bins = bins[len(open_bins) :]
-        keep = [held[p] for b in open_bins for p in b]
-    order = np.array([p for b in bins for p in b], np.int64)
-    rows = [held[p] for p in order]
-    placed = lengths[order]
-    of = np.repeat(np.arange(len(bins)), [len(b) for b in bins])
-    firsts = np.cumsum([0, *(int(lengths[b].sum()) for b in bins)])[:-1]
-    batch = pa.RecordBatch.from_pydict(
-        {
-            "doc_id": pa.array([r[0] for r in rows], pa.int64()),
-            "piece": pa.array([r[1] for r in rows], pa.int32()),
-            "start": pa.array([r[2] for r in rows], pa.int64()),
-            "tokens": list_array(np.concatenate([np.zeros(0, np.int32), *(r[3] for r in rows)]), placed),
-            "sequence_id": pa.array((part << 40) + sequence + of, pa.int64()),
-            "offset": pa.array(np.cumsum(placed) - placed - firsts[of], pa.int64()),
-        }
-    )
-    return batch, len(bins), keep

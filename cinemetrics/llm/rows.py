@@ -19,14 +19,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return work_path(spark, "llm", f"{name}-{uuid.uuid4().hex}")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: int) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost
-    executor never repeats the steps before.
+    executor never repeats the steps before.  ``options`` are those of the writer.
     """
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

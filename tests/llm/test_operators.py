@@ -180,6 +180,22 @@ def test_packing_is_complete_and_tight(spark):
     assert len(by_sequence) <= 1.02 * total / 512 + 1
 
 
+def test_lengths_apart_in_the_table_share_sequences(spark):
+    long, short = ["a " * 10] * 200, ["a " * 8] * 200  # 11 and 9 ids with the end id
+    docs = docs_of(spark, long).coalesce(1).union(docs_of(spark, short, 200).coalesce(1))
+    rows = packing.pack_documents(docs, tokens.tokenizer_json(), 0, 20, batch_pieces=16).collect()
+    places = {(r.sequence_id, i) for r in rows for i in range(r.offset, r.offset + len(r.tokens))}
+    assert len(rows) == 400 and places == set(itertools.product(range(200), range(20)))
+
+
+def test_packing_by_counts_holds_for_any_number_of_pieces():
+    counts = np.zeros(2049, np.int64)
+    counts[[1100, 900, 7]] = 10**9, 10**9, 5
+    found = packing.sequence_patterns(counts, 2048)
+    assert sum(found.values()) == 10**9 and max(map(sum, found)) <= 2048
+    assert sum(n * p.count(7) for p, n in found.items()) == 5
+
+
 def test_local_search_empties_a_sequence():
     lengths = np.array([6, 3, 5, 2, 4])  # one exchange, then one move
     bins = packing.dissolve([[0, 1], [2, 3], [4]], lengths, 10)
