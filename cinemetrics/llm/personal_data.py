@@ -30,6 +30,8 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
+# An @ written as a word in brackets.
+AT_WORD = re.compile(r"[(\[{<]\s*at\s*[)\]}>]", re.IGNORECASE)
 WORD = re.compile(r"\S+")
 MARKED = re.compile(r"\[(\w+)\|((?:[^\]\[]|\[[^\]]*\])*)\]")
 MAX_SEEN = 200_000
@@ -261,18 +263,24 @@ def _expected(emit: np.ndarray, moves: np.ndarray, mask: np.ndarray) -> tuple[np
     return tag_p, move_p
 
 
+def may_hold_data(text: str) -> bool:
+    """Whether a text has a digit, an @ or an @ written as a word."""
+    return "@" in text or bool(DIGIT.search(text) or AT_WORD.search(text))
+
+
 def model_spans(texts: list[str], known: list[list[Span]], model: ShapeTagger) -> list[list[Span]]:
     """Spans of each text that the model adds to the known ones.
 
-    A span must hold a digit or an @, so lines with neither are left out.
+    A span must hold a digit or an @, or be an e-mail address with the @
+    written as a word, such as (at); lines with none of these are left out.
     """
     lines, places = [], []
     for i, text in enumerate(texts):
-        if "@" not in text and not DIGIT.search(text):
+        if not may_hold_data(text):
             continue
         at = 0
         for line in text.split("\n"):
-            if "@" in line or DIGIT.search(line):
+            if may_hold_data(line):
                 words = list(WORD.finditer(line))
                 lines.append([w[0] for w in words])
                 places.append((i, at, words))
@@ -292,7 +300,8 @@ def model_spans(texts: list[str], known: list[list[Span]], model: ShapeTagger) -
             start = at + words[first].start() + len(held) - len(held.lstrip(EDGES))
             end = at + words[k - 1].end() - (len(held) - len(held.rstrip(EDGES)))
             inner = texts[i][start:end]
-            if ("@" in inner or DIGIT.search(inner)) and free_of(known[i], start, end):
+            plain = "@" in inner or DIGIT.search(inner)
+            if (plain or kind == "email" and AT_WORD.search(inner)) and free_of(known[i], start, end):
                 added[i].append((kind, start, end, False, 1.0))
     return added
 

@@ -163,6 +163,14 @@ def test_personal_data_spans(spark):
     assert got[1].spans == got[2].spans == []
 
 
+def test_addresses_with_a_written_at_are_found(spark):
+    # Made-up addresses; the lines hold no digit and no @.
+    texts = ["Ask eva.lund (at) example.org first.", "Please mail info[at]example.org today.", "We met (at) noon in town."]
+    got = personal_data.find_personal_data(docs_of(spark, texts)).orderBy("doc_id").collect()
+    found = [[(s.kind, t[s.start : s.end]) for s in r.spans] for t, r in zip(texts, got)]
+    assert found == [[("email", "eva.lund (at) example.org")], [("email", "info[at]example.org")], []]
+
+
 def test_packing_is_complete_and_tight(spark):
     texts = [prose(i, random.Random(i).randint(1, 400)) for i in range(300)] + ODD
     rows = packing.pack_documents(docs_of(spark, texts).coalesce(1), tokens.tokenizer_json(), 0, 512, batch_pieces=100).collect()
