@@ -1,8 +1,10 @@
 """Licence notices in whole texts, by ordered signature rules.
 
 Every rule is a regular expression with a label, a priority and keywords that
-each of its matches contains.  Only the rules whose keywords a text holds run.  Where detections overlap, one that lies inside
-another of the same or a higher priority is dropped.
+each of its matches contains.  Only the rules whose keywords a text holds run.
+A space in a rule also stands for line breaks and comment marks, since notices
+wrap.  Where detections overlap, one that lies inside another of the same or a
+higher priority is dropped.
 """
 
 from __future__ import annotations
@@ -16,7 +18,10 @@ from pyspark.sql import DataFrame
 
 from cinemetrics.llm.rows import id_and_text
 
-# Label, pattern of the licence's name, and keywords: every name holds one.
+# What a space in a rule matches: blanks and line breaks, with comment marks between.
+GAP = r"""(?:\s++(?:(?:[#*/;%!>|"'.\\-]++|dnl|rem)\s++)*+)"""
+
+# Label, pattern of the licence's name, and keywords: every name holds all words of one.
 NAMES = [
     ("apache-2.0", r"apache(?: software)?(?: licen[cs]e)?,?(?: version)? 2(?:\.0)?", "apache"),
     ("apache-1.1", r"apache(?: software)?(?: licen[cs]e)?,?(?: version)? 1\.1", "apache"),
@@ -61,8 +66,8 @@ NOTICES = [
     (5, r"subject to (?:the )?(?:terms of (?:the )?)?{name}", "subject to", 0.9),
     (4, r"under (?:the )?(?:terms of (?:the )?)?{name}", "under", 0.8),
     (4, r"licen[cs]e ?[:=] ?[\"']?{name}", "licen", 0.9),
-    (3, r"(?:see|read) (?:the )?{name}", "licen", 0.6),
-    (2, r"the {name}", "licen", 0.5),
+    (3, r"(?:see|read) (?:the )?{name}", "", 0.6),
+    (2, r"the {name}", "the", 0.5),
 ]
 # Rules that no template gives: label, priority, pattern, keyword, score.
 SINGLE_RULES = [
@@ -72,7 +77,7 @@ SINGLE_RULES = [
     ("bsd", 6, r"redistribution and use in source and binary forms, with or without modification", "redistribution", 0.95),
     ("cc-by", 4, r"\bcc[- ]by(?:[- ](?:sa|nc|nd))*(?:[- ][1-4]\.0)?\b", "cc", 0.8),
     ("public-domain", 4, r"(?:released|dedicated|placed) (?:in)?to the public domain", "public", 0.9),
-    ("copyright", 1, r"(?:copyright|\(c\)|©) (?:\(c\) )?(?:[0-9]{4}(?:[-, ]+[0-9]{4})*)", "copyright|(c)|©", 0.4),
+    ("copyright", 1, r"(?:copyright|\(c\)|©) (?:\(c\) )?(?:[0-9]{4}(?:[-,\s]+[0-9]{4})*)", "copyright|(c)|©", 0.4),
     ("reserved", 1, r"all rights reserved", "reserved", 0.4),
     ("proprietary", 3, r"(?:proprietary and confidential|unauthori[sz]ed copying of this file)", "proprietary|unauthori", 0.8),
     ("no-warranty", 1, r"provided \"as is\",? without warranty of any kind", "warranty", 0.3),
@@ -94,14 +99,24 @@ class Rule:
     score: float
 
 
+def wrapped(pattern: str) -> re.Pattern:
+    """The pattern with a gap for every space; matches do not end in one."""
+    return re.compile(pattern.replace("[- ]", "(?:-| )").replace(" ", GAP) + r"(?<!\s)")
+
+
+def holds(text: str, keyword: str) -> bool:
+    """Whether a text has all words of a keyword, which may stand on different lines."""
+    return all(word in text for word in keyword.split())
+
+
 def signature_rules() -> list[Rule]:
     """All rules, highest priority first: each notice form for each name."""
     rules = [
-        Rule(label, priority, re.compile(form.format(name=name) + r"(?![a-z0-9])"), (keyword, own), score)
+        Rule(label, priority, wrapped(form.format(name=name) + r"(?![a-z0-9])"), (keyword, own), score)
         for label, name, own in NAMES
         for priority, form, keyword, score in NOTICES
     ]
-    rules += [Rule(label, p, re.compile(pattern), ("", keyword), s) for label, p, pattern, keyword, s in SINGLE_RULES]
+    rules += [Rule(label, p, wrapped(pattern), ("", keyword), s) for label, p, pattern, keyword, s in SINGLE_RULES]
     return sorted(rules, key=lambda r: -r.priority)
 
 
@@ -110,9 +125,9 @@ def detections(text: str, rules: dict[str, list[Rule]]) -> list[tuple[int, int,
     found = [
         (rule.priority, *m.span(), rule.label, rule.score)
         for keyword, behind in rules.items()
-        if keyword in text
+        if holds(text, keyword)
         for rule in behind
-        if rule.keywords[0] in text
+        if holds(text, rule.keywords[0])
         for m in rule.pattern.finditer(text)
     ]
     found.sort(key=lambda d: (-d[0], d[1] - d[2], d[1], d[3]))

@@ -223,6 +223,18 @@ def test_license_rules_and_suppression():
     assert scan("")[0] == 0 and 150 < len(license_scan.signature_rules())
 
 
+@pytest.mark.parametrize("text, label", [
+    (" * Redistribution and use in source and binary forms, with or without\n * modification, are permitted", "bsd"),
+    ("# Permission to use, copy, modify, and/or distribute this software for any\n# purpose with or without fee", "isc"),
+    ("// Licensed under the Apache License,\n//\n// Version 2.0", "apache-2.0"),
+    ("distributed under the GNU General\n   Public License, version 3", "gpl-3.0"),
+    ("see the GPL v3", "gpl-3.0"),
+    ("Copyright (c) 2001,\n2004", "copyright"),
+])
+def test_license_notices_wrap_over_lines(text, label):
+    assert license_scan.scanner()(text)[5] == [label]
+
+
 @pytest.mark.parametrize("operator", [
     lambda s, d: near_duplicates.near_duplicates(d), lambda s, d: line_repeats.drop_repeats(d),
     lambda s, d: quality_rules.judge(d, []), lambda s, d: personal_data.find_personal_data(d),
