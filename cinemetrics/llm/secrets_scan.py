@@ -4,7 +4,8 @@ Fixed patterns find the common forms.  Beyond them, assignments are read as
 name-literal pairs (``name = "literal"``, ``name: literal``, ``"name" => ...``),
 names that stand for a literal assigned earlier are replaced by it, strings
 joined by ``+`` count as one, and each literal is scored by how sensitive its
-target name is and how little it looks like a placeholder.
+target name is.  Names that always stand for a secret take any literal but a
+placeholder; for weaker names it must look random.
 """
 
 from __future__ import annotations
@@ -56,9 +57,17 @@ def name_weight(name: str) -> float:
     return max((SENSITIVE.get(w, 0.0) for w in words + joined), default=0.0)
 
 
-def literal_weight(literal: str) -> float:
-    """Near 1 for literals that look random, 0 for placeholders and prose."""
-    if len(literal) < MIN_LITERAL or PLACEHOLDER.match(literal) or " " in literal:
+def literal_score(name: str, literal: str) -> float:
+    """How surely a literal given to a name is a secret; 0 for short ones and placeholders."""
+    weight = name_weight(name)
+    if not weight or len(literal) < MIN_LITERAL or PLACEHOLDER.match(literal):
+        return 0.0
+    return weight if weight == 1.0 else weight * randomness(literal)
+
+
+def randomness(literal: str) -> float:
+    """Near 1 for literals that look random, 0 for prose."""
+    if " " in literal:
         return 0.0
     n = len(literal)
     entropy = -sum(c / n * math.log2(c / n) for c in Counter(literal).values())
@@ -87,7 +96,7 @@ def assigned_literals(text: str) -> list[tuple[int, int, float]]:
                 name, value = m["name"].strip("\"'"), m["value"]
                 here = (joined(value, constants), at + m.start("value"), at + m.end("value"))
                 literal, start, end = constants[name] = constants.get(value, here)
-                score = name_weight(name) * literal_weight(literal)
+                score = literal_score(name, literal)
                 if score >= MIN_SCORE:
                     found[start, end] = max(score, found.get((start, end), 0.0))
         at += len(line) + 1

@@ -223,6 +223,13 @@ def test_license_rules_and_suppression():
     assert scan("")[0] == 0 and 150 < len(license_scan.signature_rules())
 
 
+def test_secret_names_take_any_literal():
+    # Made-up credentials.
+    text = 'db_passphrase = "correct horse battery staple"\npwd = "letmein"\nauth_note = "see the wiki"\npwd = "your password"\n'
+    found = secrets_scan.finder()(text)
+    assert [text[s[1] : s[2]] for s in found] == ['"correct horse battery staple"', '"letmein"']
+
+
 @pytest.mark.parametrize("text, label", [
     (" * Redistribution and use in source and binary forms, with or without\n * modification, are permitted", "bsd"),
     ("# Permission to use, copy, modify, and/or distribute this software for any\n# purpose with or without fee", "isc"),
