@@ -77,11 +77,13 @@ def conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     assistant texts inside ``formatted``, in code points.
 
     Null roles and texts are empty, a null score is 0, and a message whose
-    parent is missing is a root.  Messages that answer each other in a circle
-    raise an error.  Other columns are not used; no rows give no rows.
+    parent is missing is a root.  Messages with a null tree form one tree, whose
+    rows have a null tree.  Messages that answer each other in a circle raise an
+    error.  Other columns are not used; no rows give no rows.
     """
+    # Inside a struct a null equals another, in joins as in groups.
     nodes = messages.select(
-        "tree", "id", "parent", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
+        F.struct("tree").alias("tree"), "id", "parent", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"),
     )
     levels, placed = climbs(nodes.select("tree", "id", "parent", "score"))
@@ -111,7 +113,7 @@ def conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
         .groupBy(*path)
         .agg(F.sort_array(F.collect_list(F.struct("depth", "role", "start", F.length("body").alias("length"), "turn"))).alias("turns"))
         .select(
-            *path,
+            "tree.tree", "rank", "leaf",
             F.array_join("turns.turn", "").alias("formatted"),
             F.transform(
                 F.filter("turns", lambda t: t["role"] == "assistant"), lambda t: F.struct(t["start"], t["length"])

@@ -145,6 +145,14 @@ def test_best_branch_is_formatted_and_read_back(spark):
     assert got[1].masked == marks and [tuple(t) for t in got[2].turns] == [("", "alone")]
 
 
+def test_turns_without_a_conversation_id_are_kept(spark):
+    # Made-up chat turns.
+    rows = [(None, 1, "user", "hello"), (None, 2, "assistant", "good day"), (7, 1, "user", "hello"), (7, 2, "assistant", "good day")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    got = {r.conv_id: r[1:] for r in reply_trees.conversation_digests(turns).collect()}
+    assert set(got) == {None, 7} and got[None] == got[7] and got[7][0] == 2
+
+
 def test_personal_data_model_on_held_out_lines():
     model = personal_data.ShapeTagger.train(personal_data.EXAMPLES)
     unseen = ["Call [phone|(415) 555-0199] now.", "Ask [email|eva.lund (at) example.net] first.", "In 1999 we had 4 cats.", "SSN [id|123-45-6789] here."]
