@@ -224,7 +224,7 @@ def _pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int, id_col: str
         coder, seen = word_tokenizer(tokenizer), np.zeros(size + 1, np.int64)
         for whole in batches:
             for batch in small_batches(whole, "text"):
-                ids, counts = with_end(*coder.encode(batch.column("text").to_pylist()), end_id)
+                ids, counts = with_end(*coder.encode(batch.column("text")), end_id)
                 cuts = -(-counts // size)
                 doc = np.repeat(np.arange(len(counts)), cuts)
                 piece = np.arange(len(doc)) - np.repeat(np.cumsum(cuts) - cuts, cuts)

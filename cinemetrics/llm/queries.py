@@ -7,12 +7,15 @@ result with short digests in place of long texts and token lists.
 from __future__ import annotations
 
 import posixpath
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetrics.llm import spans
+from cinemetrics.llm.alignment import align_tokenizers, piece_model
 from cinemetrics.llm.decontamination import benchmark_matches
+from cinemetrics.llm.divergence import source_divergence
 from cinemetrics.llm.license_scan import find_licenses
 from cinemetrics.llm.line_repeats import drop_repeats
 from cinemetrics.llm.near_duplicates import near_duplicates
@@ -23,6 +26,8 @@ from cinemetrics.llm.rows import new_folder
 from cinemetrics.llm.secrets_scan import find_secrets
 from cinemetrics.llm.tokens import read_token_table, tokenizer_json, with_checksums, write_token_table
 
+from cinemetrics.llm.warc import page_records, read_archives, write_archives
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(data_dir, f"{table}.parquet"))
@@ -103,3 +108,20 @@ def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(F.array_sort(labels), ",").alias("labels"),
         F.greatest(phrase_score, F.coalesce(F.array_max("scores"), F.lit(0.0))).alias("score"),
     )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cover every document."""
+    return align_tokenizers(read(spark, data_dir, "documents"), tokenizer_json(name="byte_bpe_50k.json"), piece_model())
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ in the words they use."""
+    return source_divergence(read(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page as read back from WARC archives written for it."""
+    path = new_folder(spark, "archives")
+    write_archives(read(spark, data_dir, "pages"), path, datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    return page_records(read_archives(spark, path))

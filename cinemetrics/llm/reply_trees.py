@@ -97,7 +97,8 @@ def conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     )
     for level in reversed(levels):
         higher = paths.join(level, ["tree", "id"]).select("tree", "rank", "leaf", F.col("up").alias("id"))
-        paths = paths.union(higher)
+        # Stored, since the plan would double with every level.
+        paths = stored(paths.union(higher), "paths")
     turns = (
         paths.join(placed.select("tree", "id", "depth"), ["tree", "id"])
         .join(nodes.select("tree", "id", "role", "text"), ["tree", "id"])
@@ -147,6 +148,11 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     Each turn answers the one before.  The digests are taken from the formatted
     texts: conv_id, n_turns, turns_sha256 (role and text of every turn),
     loss_chars, loss_sha256 (text under the loss mask), formatted_chars.
+
+    Turns of equal number are ordered by role and text, and repeated rows are
+    turns of their own.  Null roles and texts are empty; turns with a null
+    conv_id form one conversation.  Other columns are not used; no rows give no
+    rows.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     messages = turns.withColumn("id", F.row_number().over(order)).select(

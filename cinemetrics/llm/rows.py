@@ -19,7 +19,7 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return work_path(spark, "llm", f"{name}-{uuid.uuid4().hex}")
 
 
-def stored(df: DataFrame, name: str, **options: int) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: int | str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost

@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinemetrics.llm.words import Lists, WordNumbers, distinct_words, marks_apart, sums
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 MAX_KNOWN_WORDS = 800_000
 TOKEN_COLUMNS = ("doc_id", "part", "before", "n_tokens", "tokens")
@@ -37,11 +39,11 @@ def tokenizer_json(folder: str | None = None, name: str = TOKENIZER_FILE) -> str
 class WordTokenizer:
     """Encodes texts word by word and remembers the words it has seen.
 
-    For tokenizers that drop white space no token spans two words, so the ids
-    of a text are the ids of its words in order.  Words repeat far more often
-    than texts do, and each is encoded once while it is remembered.  A plain word (Latin
-    letters, then perhaps a full stop or comma) goes straight to the merge
-    rules; any other goes through the whole tokenizer.
+    For tokenizers that drop white space and case no token spans two words, so
+    the ids of a text are the ids of its lower-cased words in order.  Words
+    repeat far more often than texts do, and each is encoded once while it is
+    remembered.  A word of Latin letters goes straight to the merge rules; any other
+    goes through the whole tokenizer.
     """
 
     def __init__(self, definition: str):
@@ -49,7 +51,6 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
-        self.marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in (".", ",")}
         # Byte-level vocabularies write a byte that has no visible character
         # as the next free character from 256 on.
         hidden = [*range(33), *range(127, 161), 173]
@@ -57,23 +58,17 @@ class WordTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.known = WordNumbers()
-        self.ids = np.zeros(0, np.int32)
-        self.starts = np.zeros(0, np.int64)
-        self.lengths = np.zeros(0, np.int64)
+        self.known, self.ids = WordNumbers(), Lists()
 
     def encode_plain(self, word: str) -> list[int] | None:
-        """Ids of a plain word; None for any other."""
-        mark = self.marks.get(word[-1:])
-        letters = (word[:-1] if mark else word).lower()
-        if not letters.isalpha():
+        """Ids of a word of Latin letters; None for any other."""
+        if not word.isalpha():
             return None
-        if not letters.isascii():
-            if max(letters) > "\xff":
+        if not word.isascii():
+            if max(word) > "\xff":
                 return None
-            letters = letters.encode().decode("latin-1").translate(self.visible)
-        ids = [token.id for token in self.model.tokenize(letters)]
-        return ids + mark if mark else ids
+            word = word.lower().encode().decode("latin-1").translate(self.visible)
+        return [token.id for token in self.model.tokenize(word)]
 
     def learn(self, words: list[str]) -> None:
         found = [self.encode_plain(word) for word in words]
@@ -81,43 +76,19 @@ class WordTokenizer:
         encoded = self.tokenizer.encode_batch([words[i] for i in others], add_special_tokens=False)
         for i, one in zip(others, encoded):
             found[i] = one.ids
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))
-        starts = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.concatenate([self.ids, flat])
-        self.starts = np.concatenate([self.starts, starts])
-        self.lengths = np.concatenate([self.lengths, lengths])
-
-    def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        self.ids.add(found)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and the number of ids of each text."""
         if len(self.known) > MAX_KNOWN_WORDS:
             self.forget()
-        words: list[str] = []
-        ends = [0]
-        for text in texts:
-            words += text.replace("\n", " ").replace("\t", " ").split(" ")
-            ends.append(len(words))
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        words, index, counts = distinct_words(marks_apart(pc.ascii_lower(texts)))
+        numbers = self.known.of(words)
         if self.known.new:
             self.learn(self.known.new)
             self.known.new = []
-        lengths = self.lengths[at]
-        total = np.concatenate([[0], np.cumsum(lengths)])
-        shift = np.repeat(self.starts[at] - total[:-1], lengths)
-        return self.ids[shift + np.arange(total[-1])], np.diff(total[ends])
-
-
-class WordNumbers(dict):
-    """Numbers words in the order they are first asked for."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.new: list[str] = []
-
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        self.new.append(word)
-        return number
+        ids, lengths = self.ids.take(numbers[index])
+        return ids, sums(lengths, counts)
 
 
 @lru_cache(maxsize=1)
@@ -190,7 +161,7 @@ def write_token_table(
         coder, before = word_tokenizer(tokenizer), 0
         for whole in batches:
             for batch in small_batches(whole, "__text"):
-                ids, counts = with_end(*coder.encode(batch.column("__text").to_pylist()), end_id)
+                ids, counts = with_end(*coder.encode(batch.column("__text")), end_id)
                 ends = before + np.cumsum(counts)
                 columns = {
                     "doc_id": batch.column("doc_id"),

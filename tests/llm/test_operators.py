@@ -3,6 +3,7 @@
 All documents, people, credentials and chat turns here are made up.
 """
 
+import hashlib
 import itertools
 import json
 import os
@@ -153,6 +154,20 @@ def test_turns_without_a_conversation_id_are_kept(spark):
     assert set(got) == {None, 7} and got[None] == got[7] and got[7][0] == 2
 
 
+def test_conversations_match_plain_python(spark):
+    # Made-up chat turns: one long conversation, one with ties and repeated rows.
+    rows = [(1, i, "assistant" if i % 2 else "user", f"turn {i} \\ <|end|>") for i in range(2000)]
+    rows += [(2, 1, "user", "b"), (2, 1, "assistant", "a"), (2, 1, "user", "b"), (2, 2, None, None), (3, None, "assistant", "")]
+    turns = spark.createDataFrame([(*r, "x") for r in rows], "conv_id long, turn int, role string, text string, tree string")
+    got = {r.conv_id: r[1:5] for r in reply_trees.conversation_digests(turns).collect()}
+    for conv in (1, 2, 3):
+        own = [(r or "", t or "") for _, _, r, t in sorted((r for r in rows if r[0] == conv), key=lambda r: (r[1] or 0, r[2] or "", r[3] or ""))]
+        masked = "".join(t for r, t in own if r == "assistant")
+        digests = [hashlib.sha256(x.encode()).hexdigest() for x in ("".join(f"{r}\n{t}\n" for r, t in own), masked)]
+        assert got[conv] == (len(own), digests[0], len(masked), digests[1])
+    assert reply_trees.conversation_digests(turns.limit(0)).count() == 0
+
+
 def test_personal_data_model_on_held_out_lines():
     model = personal_data.ShapeTagger.train(personal_data.EXAMPLES)
     unseen = ["Call [phone|(415) 555-0199] now.", "Ask [email|eva.lund (at) example.net] first.", "In 1999 we had 4 cats.", "SSN [id|123-45-6789] here."]
