@@ -32,7 +32,9 @@ from cinemetrics.llm.tokens import small_batches
 from cinemetrics.llm.words import Lists, WordNumbers, distinct_words, ranges, sums
 
 # What a task remembers: words, and pairs listed for them.
-MAX_KNOWN_WORDS, MAX_KNOWN_PAIRS = 500_000, 10_000_000
+MAX_KNOWN_WORDS, MAX_KNOWN_PAIRS = 250_000, 4_000_000
+# Words that are encoded at a time.
+LEARNED_WORDS = 20_000
 # Texts of one block, in bytes.
 BLOCK_BYTES = 4_000_000
 # The pairs of a group with more than this many are counted by distinct ids.
@@ -105,8 +107,10 @@ class PairedTokenizers:
     def learn(self) -> None:
         """Align the words that were asked for and are not known yet."""
         words, self.known.new = self.known.new, []
-        if not words:
-            return
+        for start in range(0, len(words), LEARNED_WORDS):
+            self.add(words[start : start + LEARNED_WORDS])
+
+    def add(self, words: list[str]) -> None:
         ids = self.encode(words)
         a, b = ids[0].values, ids[1].values
         # The words follow each other without a gap and end in both, so one run aligns them all.

@@ -1,7 +1,7 @@
 """How the sources of a language differ in the words they use.
 
-Texts are cut at blanks into chunks, which repeat far more often than texts
-do.  Chunks are counted for each document, every distinct chunk is cut into
+Texts are cut at blanks into chunks, less a full stop or comma at the end, which
+repeat far more often than texts do.  Chunks are counted for each document, every distinct chunk is cut into
 terms once, and the terms are joined back to the documents that hold it.  To
 keep that join small, documents are read in blocks: a block is one row with the
 documents of one language, its distinct chunks, and where each stands.  Chunks
@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 
 from cinemetrics.llm.rows import stored
 from cinemetrics.llm.tokens import small_batches
-from cinemetrics.llm.words import distinct_words, ranges
+from cinemetrics.llm.words import distinct_words, marks_apart, ranges
 
 # Runs of letters: everything but ASCII characters that are none.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SCALE = 1_000_000_000
 SMOOTHING = 5
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 32_000_000
 # Values of a table of sources by terms that one task compares.
 TABLE_VALUES = 1_000_000
 
@@ -54,7 +54,7 @@ def chunk_blocks(docs: DataFrame) -> DataFrame:
                 for code, lang in enumerate(langs.dictionary.to_pylist()):
                     part = batch.filter(pc.equal(langs.indices, code))
                     sources = part.column("source").dictionary_encode()
-                    chunks, index, counts = distinct_words(pc.ascii_lower(part.column("text")))
+                    chunks, index, counts = distinct_words(marks_apart(pc.ascii_lower(part.column("text"))))
                     doc = np.repeat(np.arange(len(part)), counts)
                     place, times = np.unique(index.astype(np.int64) * len(part) + doc, return_counts=True)
                     columns = {
@@ -77,8 +77,12 @@ def term_counts(blocks: DataFrame, min_docs: int) -> DataFrame:
     placed = blocks.select("block", "lang", F.posexplode(F.arrays_zip("chunks", "held")).alias("at", "of")).select(
         "block", "lang", "at", F.col("of.chunks").alias("chunk"), F.col("of.held").alias("held")
     )
-    cut = placed.groupBy("chunk", "lang").agg(F.sum("held").alias("held")).withColumn(
-        "terms", F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))
+    cut = stored(
+        placed.groupBy("chunk", "lang").agg(F.sum("held").alias("held")).select(
+            "lang", "chunk", "held", F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0)).alias("terms")
+        ),
+        "chunks",
+        compression="zstd",
     )
     # A document counts for each of its chunks here, so this is never too low.
     possible = (
@@ -86,15 +90,14 @@ def term_counts(blocks: DataFrame, min_docs: int) -> DataFrame:
         .groupBy("lang", "term").agg(F.sum("held").alias("most")).where(F.col("most") >= min_docs)
     )
     wanted = stored(
-        cut.select("lang", "chunk", F.explode("terms").alias("term"))
-        .join(possible.select("lang", "term"), ["lang", "term"])
-        .groupBy("lang", "chunk").agg(F.collect_list("term").alias("terms")),
-        "chunks",
+        cut.select("lang", F.explode("terms").alias("term"), "chunk").join(possible.select("lang", "term"), ["lang", "term"]),
+        "chunk-terms",
+        compression="zstd",
     )
     found = (
         placed.select("block", "lang", "at", "chunk").join(wanted, ["lang", "chunk"])
-        .groupBy("block").agg(F.collect_list(F.struct("at", "terms")).alias("found"))
-        .select("block", F.col("found.at").alias("at"), F.col("found.terms").alias("terms"))
+        .groupBy("block").agg(F.collect_list(F.struct("at", "term")).alias("found"))
+        .select("block", F.col("found.at").alias("at"), F.col("found.term").alias("terms"))
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,11 +117,10 @@ def block_counts(lang: str, block: dict[str, pa.Array]) -> pa.RecordBatch:
     held, docs, times, source_of, at = (
         block[c].to_numpy(False).astype(np.int64) for c in ("held", "docs", "times", "source_of", "at")
     )
-    terms = block["terms"].flatten().dictionary_encode()
-    chunk = np.repeat(at, block["terms"].value_lengths().to_numpy(False))
-    places = ranges((np.cumsum(held) - held)[chunk], held[chunk])
+    terms = block["terms"].dictionary_encode()
+    places = ranges((np.cumsum(held) - held)[at], held[at])
     # The document of every place of a term, with the term in front.
-    where = np.repeat(terms.indices.to_numpy(False).astype(np.int64), held[chunk]) * len(source_of) + docs[places]
+    where = np.repeat(terms.indices.to_numpy(False).astype(np.int64), held[at]) * len(source_of) + docs[places]
     pairs, row = np.unique(where, return_inverse=True)
     n = np.bincount(row, times[places], len(pairs))
     groups, row = np.unique(pairs // len(source_of) * len(block["sources"]) + source_of[pairs % len(source_of)], return_inverse=True)

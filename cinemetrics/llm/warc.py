@@ -230,10 +230,10 @@ def page_records(records: DataFrame) -> DataFrame:
         "records",
     )
     named = read.where("record_type = 'response' and page_id is not null").groupBy(F.col("page_id").alias("refers_to")).agg(
-        F.first("bytes").alias("full_bytes"), F.first("digest").alias("full_digest")
-    )
-    revisit = F.col("record_type") == "revisit"
-    return read.join(named, "refers_to", "left").select(
-        "page_id", F.when(revisit, F.col("full_bytes")).otherwise(F.col("bytes")).alias("payload_bytes"),
-        F.when(revisit, F.col("full_digest")).otherwise(F.col("digest")).alias("payload_digest"), "record_type", "refers_to",
+        F.first("bytes").alias("payload_bytes"), F.first("digest").alias("payload_digest")
     )
+    columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    revisit = F.coalesce(F.col("record_type") == "revisit", F.lit(False))
+    own = read.where(~revisit).withColumnsRenamed({"bytes": "payload_bytes", "digest": "payload_digest"})
+    resolved = read.where(revisit).drop("bytes", "digest").join(named, "refers_to", "left")
+    return own.select(*columns).union(resolved.select(*columns))
