@@ -30,7 +30,10 @@ RATERS = T.StructType(
     ]
 )
 
-SCHEMAS = {"movies": MOVIES, "ratings": RATINGS, "raters": RATERS}
+# The live feed: ratings in the order in which they arrived.
+LIVE_RATINGS = T.StructType([T.StructField("arrival_no", T.LongType(), True), *RATINGS.fields])
+
+SCHEMAS = {"movies": MOVIES, "ratings": RATINGS, "raters": RATERS, "live_ratings": LIVE_RATINGS}
 
 RATING_COLUMNS = [f.name for f in RATINGS.fields]
 MOVIE_COLUMNS = [f.name for f in MOVIES.fields]

@@ -6,7 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinemetrics.schema import MOVIES, RATERS, RATINGS, conform
+from cinemetrics.schema import LIVE_RATINGS, MOVIES, RATERS, RATING_COLUMNS, RATINGS, conform
 
 
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -33,3 +33,13 @@ def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "raters"), RATERS)
+
+
+def read_live_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, table_path(data_dir, "live_ratings"), LIVE_RATINGS)
+
+
+def read_all_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the ratings table and of the live feed together."""
+    live = read_live_ratings(spark, data_dir).select(*RATING_COLUMNS)
+    return read_ratings(spark, data_dir).unionByName(live)

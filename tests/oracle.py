@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("movies", "ratings", "raters")
+TABLES = ("movies", "ratings", "raters", "live_ratings")
 
 
 def duck(data_dir: str | None = None, frames: dict | None = None):
