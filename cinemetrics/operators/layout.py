@@ -64,14 +64,21 @@ def write_clustered(
 def description(spark: SparkSession, path: str) -> tuple[str, int, T.StructType]:
     """(key name, bucket count, schema) stored with a clustered table.
 
-    Read on every use, since another process may have rewritten the table.
+    Read on every use, since another process may have rewritten the table.  It is
+    one line of text, so the driver reads it without starting a job.
     """
-    row = spark.read.schema("key string, buckets int, columns string").json(
-        posixpath.join(path, LAYOUT_DIR)
-    ).first()
-    if row is None or row["columns"] is None:
-        raise ValueError(f"{path} holds no layout description")
-    return row["key"], int(row["buckets"]), T.StructType.fromJson(json.loads(row["columns"]))
+    parts = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(path, LAYOUT_DIR, "part-*"))
+    store = parts.getFileSystem(spark._jsc.hadoopConfiguration())
+    for part in store.globStatus(parts) or []:
+        stream = store.open(part.getPath())
+        try:
+            line = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        if line.strip():
+            row = json.loads(line)
+            return row["key"], int(row["buckets"]), T.StructType.fromJson(json.loads(row["columns"]))
+    raise ValueError(f"{path} holds no layout description")
 
 
 def layout_of(spark: SparkSession, path: str) -> tuple[str, int]:
@@ -87,14 +94,18 @@ def read_clustered(spark: SparkSession, path: str) -> DataFrame:
 def lookup(spark: SparkSession, path: str, value: int) -> DataFrame:
     """Rows of one key from a clustered table, reading only its bucket.
 
-    The bucket of a literal key folds to a partition filter at planning time;
-    inside the bucket, files are sorted by the key, so the pushed equality
-    filter skips row groups that cannot hold it.  No rows if the key is absent.
+    The bucket is worked out on the driver, so only its folder is listed.  Inside
+    it, files are sorted by the key, so the pushed equality filter skips row groups
+    that cannot hold it.  No rows if the key is absent.
     """
     key, n, schema = description(spark, path)
-    literal = F.lit(value).cast("long")
-    table = spark.read.schema(schema).parquet(path)
-    return table.where((F.col(BUCKET) == bucket_of(literal, n)) & (F.col(key) == literal))
+    # The same function as in bucket_of, with the seed that Spark gives it.
+    bucket = spark._jvm.org.apache.spark.sql.catalyst.expressions.XXH64(42).hashLong(value) % n
+    folder = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(path, f"{BUCKET}={bucket}"))
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    table = spark.read.schema(schema).option("basePath", path).parquet(folder.toString())
+    return table.where((F.col(BUCKET) == bucket) & (F.col(key) == F.lit(value).cast("long")))
 
 
 def lookup_many(spark: SparkSession, path: str, values: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ import hashlib
 import posixpath
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,7 +103,7 @@ def _ensure_clustered(spark: SparkSession, data_dir: str) -> str:
     path = clustered_path(spark, data_dir)
     try:
         layout.layout_of(spark, path)
-    except (AnalysisException, ValueError):
+    except ValueError:
         write_ratings_by_user(spark, data_dir)
     return path
 
@@ -193,6 +192,11 @@ def write_enriched(
         table.write.mode("overwrite").parquet(posixpath.join(path, f"rating_year={year}"))
 
 
+ENRICHED = (
+    "user_id long, movie_id long, rating int, rating_timestamp long, title string, genre string, liked int, rating_year int"
+)
+
+
 def enriched_path(spark: SparkSession, data_dir: str) -> str:
     return work_path(spark, "enriched_ratings", source_tag(data_dir))
 
@@ -203,16 +207,8 @@ def enriched_ratings_table(
     """Write and return the enriched fact table, partitioned by rating year."""
     path = enriched_path(spark, data_dir)
     write_enriched(read_ratings(spark, data_dir), read_movies(spark, data_dir), path, years)
-    return spark.read.parquet(path).select(
-        "user_id",
-        "movie_id",
-        "rating",
-        "rating_timestamp",
-        "title",
-        "genre",
-        "liked",
-        F.col("rating_year").cast("int"),
-    )
+    # A declared schema, so that a table without rows can be read as well.
+    return spark.read.schema(ENRICHED).parquet(path)
 
 
 # -- the report: every answer stored as its own table -------------------------

@@ -62,3 +62,22 @@ def test_stream_reads_files_with_old_dates(spark, scratch):
         os.utime(f"{source}/{name}", (month_ago, month_ago))
     run()
     assert spark.read.parquet(target).count() == 2
+
+
+def test_single_lookup_finds_every_key(spark, scratch):
+    """The bucket worked out on the driver is the one the writer used."""
+    from cinemetrics.operators import layout
+
+    keys = [0, 1, -1, 255, 2**62, -(2**63), 99_999_999_999]
+    layout.write_clustered(spark.createDataFrame([(k, "x") for k in keys], "user_id long, v string"), f"{scratch}/t", n=7)
+    for key in keys:
+        assert [r.user_id for r in layout.lookup(spark, f"{scratch}/t", key).collect()] == [key]
+    assert layout.lookup(spark, f"{scratch}/t", 12345).collect() == []
+
+
+def test_enriched_table_without_ratings(spark, scratch):
+    from cinemetrics.plans import storage
+
+    spark.createDataFrame([], "user_id long, movie_id long, rating int, rating_timestamp long").write.parquet(f"{scratch}/ratings.parquet")
+    spark.createDataFrame([(1, "a", "b")], "movie_id long, title string, genre string").write.parquet(f"{scratch}/movies.parquet")
+    assert storage.enriched_ratings_table(spark, scratch).collect() == []
