@@ -32,6 +32,17 @@ def flips(bits: int, errors: int) -> list[int]:
     return [sum(1 << b for b in chosen) for k in range(errors + 1) for chosen in combinations(range(bits), k)]
 
 
+def word_runs(words: Column, length: int) -> Column:
+    """Hash of every run of so many words; none if there are fewer."""
+    starts = F.sequence(F.lit(1), F.size(words) - (length - 1))
+    runs = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, length)))
+    return F.when(F.size(words) >= length, runs).otherwise(F.array().cast("array<bigint>"))
+
+
+def _placed(hashes: Column) -> Column:
+    return F.transform(hashes, lambda h, i: F.struct(i.alias("at"), h.alias("shingle")))
+
+
 def shingle_hashes(words: Column) -> Column:
     """Hash of every run of five words; a shorter text is one run."""
     n = F.size(words)
@@ -81,7 +92,8 @@ def benchmark_matches(
 
     ``benchmark`` has item_id and text.  Returns a row per document and item:
     doc_id, item_id, start (first word of the best window, from 0), n_words and
-    similarity.  Texts are compared in lower case (A to Z).
+    similarity.  Texts are compared in lower case (A to Z).  An item of fewer than
+    five words is found where all its words stand in a row.
 
     Null or empty texts match nothing; a null id is matched like any other;
     rows that repeat an id count as one document; other columns are not used;
@@ -103,9 +115,16 @@ def benchmark_matches(
         F.col(id_col).alias("doc_id"), lower_ascii(F.coalesce(F.col(text_col), F.lit(""))).alias("text")
     )
     worded = texts.select("doc_id", spaced_words(F.col("text")).alias("words"))
+    # Items shorter than a shingle are one run of words, looked up at every place.
+    short = [r[0] for r in items.where(F.col("length") < SHINGLE).select("length").distinct().collect()]
+    runs = shingle_hashes(F.col("words"))
+    if short:
+        runs = F.flatten(F.array(_placed(runs), *(_placed(word_runs(F.col("words"), n)) for n in sorted(short))))
+        exploded = worded.select("doc_id", F.size("words").alias("n"), F.inline_outer(runs))
+    else:
+        exploded = worded.select("doc_id", F.size("words").alias("n"), F.posexplode_outer(runs).alias("at", "shingle"))
     seeds = (
-        worded.select("doc_id", F.size("words").alias("n"), F.posexplode_outer(shingle_hashes(F.col("words"))).alias("at", "shingle"))
-        .join(known, "shingle")
+        exploded.join(known, "shingle")
         .select("doc_id", "n", F.col("at").alias("seen"), F.inline("places"))
     )
     start = F.greatest(F.lit(0), F.least(F.col("seen") - F.col("at"), F.col("n") - F.col("length")))

@@ -10,6 +10,7 @@ higher priority is dropped.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -67,6 +68,8 @@ NOTICES = [
     (4, r"under (?:the )?(?:terms of (?:the )?)?{name}", "under", 0.8),
     (4, r"licen[cs]e ?[:=] ?[\"']?{name}", "licen", 0.9),
     (3, r"(?:see|read) (?:the )?{name}", "", 0.6),
+    # A licence's heading, alone on its line or over two.
+    (3, r"(?m:^)[\x20\t#*/;%!>|-]*+(?:the )?{name}(?= ?(?:\([a-z0-9\x20-]+\))?[^\S\n]*(?:,|\n|$))", "", 0.7),
     (2, r"the {name}", "the", 0.5),
 ]
 # Rules that no template gives: label, priority, pattern, keyword, score.
@@ -104,6 +107,11 @@ def wrapped(pattern: str) -> re.Pattern:
     return re.compile(pattern.replace("[- ]", "(?:-| )").replace(" ", GAP) + r"(?<!\s)")
 
 
+def in_full(name: str) -> str:
+    """A name that could mean something else must come with the word licence."""
+    return name.replace("(?:mit|expat)(?: licen[cs]e)?", "(?:mit|expat) licen[cs]e")
+
+
 def holds(text: str, keyword: str) -> bool:
     """Whether a text has all words of a keyword, which may stand on different lines."""
     return all(word in text for word in keyword.split())
@@ -112,7 +120,7 @@ def holds(text: str, keyword: str) -> bool:
 def signature_rules() -> list[Rule]:
     """All rules, highest priority first: each notice form for each name."""
     rules = [
-        Rule(label, priority, wrapped(form.format(name=name) + r"(?![a-z0-9])"), (keyword, own), score)
+        Rule(label, priority, wrapped(form.format(name=name if priority > 3 else in_full(name)) + r"(?![a-z0-9])"), (keyword, own), score)
         for label, name, own in NAMES
         for priority, form, keyword, score in NOTICES
     ]
@@ -132,9 +140,17 @@ def detections(text: str, rules: dict[str, list[Rule]]) -> list[tuple[int, int,
     ]
     found.sort(key=lambda d: (-d[0], d[1] - d[2], d[1], d[3]))
     kept: list[tuple[int, int, str, float]] = []
+    # The widest kept detections, by start; their ends ascend as well.
+    starts: list[int] = []
+    ends: list[int] = []
     for _, start, end, label, score in found:
-        if not any(a <= start and end <= b for a, b, _, _ in kept):
-            kept.append((start, end, label, score))
+        at = bisect_right(starts, start)
+        if at and ends[at - 1] >= end:
+            continue
+        kept.append((start, end, label, score))
+        first = bisect_left(starts, start)
+        last = max(first, bisect_right(ends, end))
+        starts[first:last], ends[first:last] = [start], [end]
     return sorted(kept)
 
 

@@ -175,7 +175,13 @@ def near_duplicates(
     )
     lookups = distinct.select("doc_id", F.explode("keys").alias("key"))
     groups = lookups.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
-    ties = lookups.join(groups, "key").where("doc_id != b").select(F.col("doc_id").alias("a"), "b")
+    # Each document is tied to its smallest centre, and its other centres to that one.
+    centres = (
+        lookups.join(groups, "key").where("doc_id != b")
+        .groupBy("doc_id").agg(F.sort_array(F.collect_set("b")).alias("centres"))
+        .withColumn("b", F.get("centres", F.lit(0)))
+    )
+    ties = centres.select("b", F.explode(F.array_append(F.slice("centres", 2, 1 << 30), F.col("doc_id"))).alias("a")).distinct()
     links = confirmed_links(texts, distinct, components(ties), percent, words)
     # Copies that carry one id twice tie their sets together as well.
     again = filled.join(firsts, ["set_hash", "n_shingles"]).where("doc_id != first")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from cinemetrics.llm.personal_data_examples import EXAMPLES
 from cinemetrics.llm.rows import id_and_text
-from cinemetrics.llm.spans import SPAN_ARROW, SPAN_SQL, Span, free_of
+from cinemetrics.llm.spans import SPAN_ARROW, SPAN_SQL, Span, Taken
 
 KINDS = ("email", "ip", "card", "phone")
 MODEL_KINDS = (*KINDS, "id")
@@ -286,6 +286,7 @@ def model_spans(texts: list[str], known: list[list[Span]], model: ShapeTagger) -
                 places.append((i, at, words))
             at += len(line) + 1
     added: list[list[Span]] = [[] for _ in texts]
+    taken = {i: Taken(known[i]) for i, _, _ in places}
     for (i, at, words), tags in zip(places, model.decode(lines)):
         k = 0
         while k < len(tags):
@@ -301,7 +302,7 @@ def model_spans(texts: list[str], known: list[list[Span]], model: ShapeTagger) -
             end = at + words[k - 1].end() - (len(held) - len(held.rstrip(EDGES)))
             inner = texts[i][start:end]
             plain = "@" in inner or DIGIT.search(inner)
-            if (plain or kind == "email" and AT_WORD.search(inner)) and free_of(known[i], start, end):
+            if (plain or kind == "email" and AT_WORD.search(inner)) and taken[i].free(start, end):
                 added[i].append((kind, start, end, False, 1.0))
     return added
 

@@ -1,7 +1,8 @@
 """Secrets in source and configuration text.
 
 Fixed patterns find the common forms.  Beyond them, assignments are read as
-name-literal pairs (``name = "literal"``, ``name: literal``, ``"name" => ...``),
+name-literal pairs (``name = "literal"``, ``name: literal``, ``"name" => ...``,
+``<name>literal</name>``); values that are expressions of a program are no literals;
 names that stand for a literal assigned earlier are replaced by it, strings
 joined by ``+`` count as one, and each literal is scored by how sensitive its
 target name is.  Names that always stand for a secret take any literal but a
@@ -17,7 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cinemetrics.llm.spans import Span, find_spans, free_of
+from cinemetrics.llm.spans import Span, Taken, find_spans
 
 ASSIGN = re.compile(
     r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -28,12 +29,19 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex")
 
 QUOTED = r"""(?:"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+')"""
+# Strings in three quotes, which may hold line breaks.
+BLOCK = "|".join(rf"{q}{{3}}(?:[^{q}\\]|\\.|{q}(?!{q}{q}))*+{q}{{3}}" for q in "\"'")
 NAME = r"[A-Za-z_][A-Za-z0-9_.-]*+"
+# What the lexer reads: an element <name>text</name>, or a name, a sign and a value.
+# A value is text in quotes, perhaps joined to more, or a bare run of characters.
 PAIR = re.compile(
-    rf"(?P<name>(?<![A-Za-z0-9_.-]){NAME}|{QUOTED})[ \t]*+(?::=|=>|=(?!=)|:(?![:/]))[ \t]*+"
-    rf"""(?P<value>{QUOTED}(?:[ \t]*+\+[ \t]*+(?:{QUOTED}|{NAME}))*+|[^\s"',;(){{}}\[\]]++)"""
+    rf"<(?P<element>{NAME})>(?P<inner>[^<>\n]++)</(?P=element)>"
+    rf"|(?P<option>--)?(?P<name>(?<![A-Za-z0-9_.]){NAME}|{QUOTED})(?P<sign>[ \t]*+(?::=|=>|=(?!=)|:(?![:/]))[ \t]*+)"
+    rf"""(?P<value>(?s:{BLOCK})|{QUOTED}(?:[ \t]*+\+[ \t]*+(?:{QUOTED}|{NAME}))*+|[^\s"',;(){{}}\[\]<>]++(?P<more>[(\[{{]?+))"""
 )
-PART = re.compile(rf"{QUOTED}|{NAME}")
+PART = re.compile(rf"(?s:{BLOCK})|{QUOTED}|{NAME}")
+# Only texts that hold one of these can name a secret.
+HINT = re.compile(r"(?i)pass|pwd|secret|token|key|credential|auth|bearer|signature|salt")
 
 # How sensitive a word of a target name is.
 SENSITIVE = {
@@ -75,11 +83,25 @@ def randomness(literal: str) -> float:
     return min(1.0, entropy / 3.5) * (1.0 if kinds > 1 else 0.6)
 
 
+def unquoted(part: str) -> str:
+    return part[3:-3] if part[:3] in ('"""', "'''") and len(part) > 5 else part[1:-1]
+
+
 def joined(value: str, constants: dict[str, tuple[str, int, int]]) -> str:
     """The literal of a quoted value; names joined to it are replaced."""
-    if value[:1] not in "\"'":
-        return value
-    return "".join(p[1:-1] if p[0] in "\"'" else constants.get(p, ("",))[0] for p in PART.findall(value))
+    return "".join(unquoted(p) if p[0] in "\"'" else constants.get(p, ("",))[0] for p in PART.findall(value))
+
+
+def bare_literal(m: re.Match, text: str) -> bool:
+    """Whether a value without quotes is text and not an expression of a program.
+
+    Options (``--name=value``) and settings (``NAME=value`` at the start of a line)
+    take any; elsewhere calls, look-ups and plain names are expressions.
+    """
+    if m["more"]:
+        return False
+    setting = m["sign"] == "=" and m["name"].isupper() and (m.start() == 0 or text[m.start() - 1] == "\n")
+    return bool(m["option"] or setting or any(c.isdigit() for c in m["value"]))
 
 
 def assigned_literals(text: str) -> list[tuple[int, int, float]]:
@@ -89,17 +111,24 @@ def assigned_literals(text: str) -> list[tuple[int, int, float]]:
     """
     found: dict[tuple[int, int], float] = {}
     constants: dict[str, tuple[str, int, int]] = {}
-    at = 0
-    for line in text.split("\n"):
-        if "=" in line or ":" in line:
-            for m in PAIR.finditer(line):
-                name, value = m["name"].strip("\"'"), m["value"]
-                here = (joined(value, constants), at + m.start("value"), at + m.end("value"))
-                literal, start, end = constants[name] = constants.get(value, here)
-                score = literal_score(name, literal)
-                if score >= MIN_SCORE:
-                    found[start, end] = max(score, found.get((start, end), 0.0))
-        at += len(line) + 1
+    for m in PAIR.finditer(text):
+        if m["element"]:
+            name, given = m["element"], (m["inner"].strip(), *m.span("inner"))
+        else:
+            name, value = m["name"].strip("\"'"), m["value"]
+            if value[0] in "\"'":
+                given = (joined(value, constants), *m.span("value"))
+            elif value in constants:
+                given = constants[value]
+            elif bare_literal(m, text):
+                given = (value, *m.span("value"))
+            else:
+                constants.pop(name, None)
+                continue
+        literal, start, end = constants[name] = given
+        score = literal_score(name, literal)
+        if score >= MIN_SCORE:
+            found[start, end] = max(score, found.get((start, end), 0.0))
     return [(start, end, round(score, 3)) for (start, end), score in found.items()]
 
 
@@ -111,9 +140,9 @@ def finder() -> Callable[[str], list[Span]]:
         if "AKIA" in text:
             spans += [("access", *m.span(), True, 1.0) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
         spans += [("hex", *m.span(), True, 1.0) for m in HEX.finditer(text)]
-        if "=" in text or ":" in text:
-            base = list(spans)
-            spans += [("literal", a, b, False, s) for a, b, s in assigned_literals(text) if free_of(base, a, b)]
+        if HINT.search(text):
+            base = Taken(spans)
+            spans += [("literal", a, b, False, s) for a, b, s in assigned_literals(text) if base.free(a, b)]
         order = (*KINDS, "literal")
         return sorted(spans, key=lambda s: (s[1], order.index(s[0])))
 

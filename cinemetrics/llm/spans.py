@@ -7,6 +7,7 @@ detector adds by its own method.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -57,6 +58,20 @@ def base_digest() -> Column:
     return F.sha2(as_text(F.filter("spans", lambda s: s["base"])), 256)
 
 
-def free_of(spans: list[Span], start: int, end: int) -> bool:
-    """Whether no span overlaps the given range."""
-    return all(end <= s[1] or start >= s[2] for s in spans)
+class Taken:
+    """The parts of a text that spans cover, for fast look-ups."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted((s[1], s[2]) for s in spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def free(self, start: int, end: int) -> bool:
+        """Whether no span overlaps the given range."""
+        at = bisect_left(self.starts, end) - 1
+        return at < 0 or self.ends[at] <= start

@@ -9,6 +9,7 @@ import json
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -276,3 +277,62 @@ def test_empty_tables_give_no_rows(spark, operator):
     assert operator(spark, docs_of(spark, [])).count() == 0
     null_id = spark.createDataFrame([(None, "a b c d e f", "", "", "")] * 2, SCHEMA)
     operator(spark, null_id).collect()
+
+
+@pytest.mark.parametrize("text", [
+    "pwd: string", 'pwd = os.environ["PWD_1"]', "passphrase = readPassphrase()", "self.passphrase = passphrase", "f(pwd=given_pwd)",
+])
+def test_expressions_are_no_secrets(text):
+    assert secrets_scan.finder()(text) == []
+
+
+@pytest.mark.parametrize("text, literal", [
+    # Made-up credentials.
+    ("run --pwd=hunter2abc now", "hunter2abc"), ("run --pwd=letmein now", "letmein"), ("a=1\nDB_PWD=letmein\n", "letmein"),
+    ('pwd = """two\nlines of it"""', '"""two\nlines of it"""'), ("<pwd>letmein</pwd>", "letmein"),
+    ('user = "x1"\nprivate_key = "ab" + user + "cdef"', '"ab" + user + "cdef"'), ("don't do it; pwd = 'let me in'", "'let me in'"),
+])
+def test_literals_are_read_in_any_syntax(text, literal):
+    assert [text[s[1] : s[2]] for s in secrets_scan.finder()(text)] == [literal]
+
+
+@pytest.mark.parametrize("text, labels", [
+    ("MIT License\n\nCopyright", ["mit"]), ("The MIT License (MIT)\n", ["mit"]),
+    ("                                 Apache License\n                           Version 2.0, January 2004", ["apache-2.0"]),
+    ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007", ["gpl-3.0"]),
+    ("She studied at the MIT in Boston", []), ("The expat community grew", []), ("see MIT for more", []), ("MIT\nis a school", []),
+])
+def test_headings_count_and_prose_does_not(text, labels):
+    assert license_scan.scanner()(text)[5] == labels
+
+
+def test_long_texts_take_time_in_proportion():
+    # Made-up settings and notices: about a megabyte each, with tens of thousands of spans.
+    settings = "".join(f'password = "q8Zr7LmX2v{i}"\napp_pwd = "x9{i}yzw"\n' for i in range(20_000))
+    notices = "".join(f"Licensed under the MIT license. Copyright (c) 2001\nnote {i}\n" for i in range(15_000))
+    started = time.process_time()
+    assert len(secrets_scan.finder()(settings)) == 40_000
+    assert len(license_scan.scanner()(notices)[5]) == 30_000
+    assert time.process_time() - started < 30
+
+
+def test_overlapping_detections_keep_the_widest():
+    r = random.Random(5)
+    for _ in range(50):
+        text = " ".join(r.choice(["licensed under the", "mit license", "the", "apache license", "version 2.0", "see", "gpl", "v3", "x,"]) for _ in range(30))
+        rules = license_scan.signature_rules()
+        found = [(x.priority, *m.span(), x.label, x.score) for x in rules for m in x.pattern.finditer(text)]
+        found.sort(key=lambda d: (-d[0], d[1] - d[2], d[1], d[3]))
+        kept = []
+        for _, start, end, label, score in found:
+            if not any(a <= start and end <= b for a, b, *_ in kept):
+                kept.append((start, end, label, score))
+        assert license_scan.detections(text, {"": [license_scan.Rule(x.label, x.priority, x.pattern, ("", ""), x.score) for x in rules]}) == sorted(kept)
+
+
+def test_short_benchmark_items_are_found(spark):
+    # Items under a shingle's length, inside and at the edges of longer documents.
+    texts = ["one two three four five six seven", "zero one two", "two one", "a b", *ODD]
+    benchmark = spark.createDataFrame([(1, "Two three"), (2, "seven"), (3, "a b"), (4, "one two three four five six")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.start) for r in decontamination.benchmark_matches(docs_of(spark, texts), benchmark).collect()}
+    assert got == {(0, 1, 1), (0, 2, 6), (3, 3, 0), (0, 4, 0)}
