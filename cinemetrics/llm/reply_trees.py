@@ -56,14 +56,13 @@ def climbs(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         above = reach.select(
             "tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"), F.col("total").alias("rest")
         )
-        reach = stored(
-            reach.join(above, ["tree", "up"], "left").select(
-                "tree", "id", F.col("next").alias("up"),
-                (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
-                (F.col("total") + F.coalesce("rest", F.lit(0.0))).alias("total"),
-            ),
-            "reach",
+        # Messages that have reached their root take no further part.
+        risen = reach.where("up is not null").join(above, ["tree", "up"], "left").select(
+            "tree", "id", F.col("next").alias("up"),
+            (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
+            (F.col("total") + F.coalesce("rest", F.lit(0.0))).alias("total"),
         )
+        reach = stored(reach.where("up is null").union(risen), "reach")
     return levels, reach.select("tree", "id", F.col("steps").alias("depth"), "total")
 
 
