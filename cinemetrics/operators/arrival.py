@@ -41,16 +41,17 @@ def with_arrival_position(file_scan: DataFrame) -> DataFrame:
     )
 
 
-def with_lateness(file_scan: DataFrame, time_col: str = "rating_timestamp") -> DataFrame:
-    """Every row plus ``prior_max`` (newest earlier time) and ``lateness`` (seconds, 0 if none).
+def with_prior_max(
+    positioned: DataFrame, time_col: str = "rating_timestamp", start: int | None = None
+) -> DataFrame:
+    """Every row plus ``prior_max``, the newest time that arrived before it.
 
-    Rows without a time get a null lateness and do not move the maximum.
+    ``positioned`` has the columns of :func:`with_arrival_position`.  ``start`` is
+    the newest time of everything that arrived before these rows, if anything did.
     """
-    spark = file_scan.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(positioned.sparkSession)
     ranged = (
-        with_arrival_position(file_scan)
-        .repartitionByRange(*ARRIVAL_ORDER)
+        positioned.repartitionByRange(*ARRIVAL_ORDER)
         .withColumn("part", F.spark_partition_id())
         .checkpoint()
     )
@@ -58,7 +59,7 @@ def with_lateness(file_scan: DataFrame, time_col: str = "rating_timestamp") -> D
         (r["part"], r["m"])
         for r in ranged.groupBy("part").agg(F.max(time_col).alias("m")).collect()
     )
-    carry, running = [], None
+    carry, running = [], start
     for part, m in maxima:
         carry.append((part, running))
         if m is not None:
@@ -72,14 +73,21 @@ def with_lateness(file_scan: DataFrame, time_col: str = "rating_timestamp") -> D
     earlier = Window.partitionBy("part").orderBy(*ARRIVAL_ORDER).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    prior = F.greatest(F.max(time_col).over(earlier), before_part)
+    return ranged.withColumn("prior_max", F.greatest(F.max(time_col).over(earlier), before_part)).drop("part")
+
+
+def with_lateness(file_scan: DataFrame, time_col: str = "rating_timestamp") -> DataFrame:
+    """Every row plus ``prior_max`` (newest earlier time) and ``lateness`` (seconds, 0 if none).
+
+    Rows without a time get a null lateness and do not move the maximum.
+    """
     t = F.col(time_col)
-    return ranged.withColumn("prior_max", prior).withColumn(
+    return with_prior_max(with_arrival_position(file_scan), time_col).withColumn(
         "lateness",
         F.when(t.isNull(), F.lit(None).cast("long"))
         .when(F.col("prior_max") > t, F.col("prior_max") - t)
         .otherwise(F.lit(0).cast("long")),
-    ).drop("part")
+    )
 
 
 def lateness_class(lateness: str = "lateness"):

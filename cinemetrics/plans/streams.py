@@ -82,7 +82,7 @@ def stream_late_ratings_dropped(spark: SparkSession, data_dir: str) -> DataFrame
     """Hourly counts with a one-hour lateness bound (rows past it set apart)."""
     folder, glob = ratings_source(spark, data_dir)
     hourly, _ = jobs.late_ratings_dropped(
-        spark, folder, _base(spark, "late_dropped", data_dir), 3600, glob
+        spark, folder, _base(spark, "late_by_row", data_dir), 3600, glob
     )
     return hourly
 
@@ -91,7 +91,7 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows the lateness-bounded hourly counts set apart."""
     folder, glob = ratings_source(spark, data_dir)
     _, dropped = jobs.late_ratings_dropped(
-        spark, folder, _base(spark, "late_dropped", data_dir), 3600, glob
+        spark, folder, _base(spark, "late_by_row", data_dir), 3600, glob
     )
     return dropped
 

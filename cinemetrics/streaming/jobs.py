@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetrics.functions import columns as C
-from cinemetrics.operators import users
+from cinemetrics.operators import arrival, users
 from cinemetrics.schema import RATING_COLUMNS, RATINGS
 from cinemetrics.streaming.common import (
     VERSION,
@@ -225,12 +225,14 @@ def late_ratings_dropped(
 ) -> tuple[DataFrame, DataFrame]:
     """Hourly counts with a lateness bound; rows past it are set apart.
 
-    The watermark before a batch is the largest event time of all earlier
-    batches minus ``lateness``.  A row whose hour ended at or before the
-    watermark arrives after its window closed: it is written to the table
-    of dropped rows instead of being counted.  The watermark history, the
-    per-batch hourly counts and the dropped rows are all stored under the
-    batch id, so a replayed batch recomputes and rewrites the same rows.
+    The watermark of a row is the largest event time that arrived before it,
+    minus ``lateness``.  A row whose hour ended at or before its watermark
+    arrives after its window closed: it is written to the table of dropped
+    rows instead of being counted.  Arrival order is file order, and the
+    largest time is carried from batch to batch, so the same rows are late
+    however the files fall into batches.  The carried times, the per-batch
+    hourly counts and the dropped rows are all stored under the batch id, so a
+    replayed batch recomputes and rewrites the same rows.
     Returns (hourly counts, dropped rows).
     """
     marks_path = stream_folder(base, "watermarks")
@@ -238,30 +240,17 @@ def late_ratings_dropped(
     dropped_path = stream_folder(base, "dropped")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds two writes and its maximum: keep it for this batch
-        # (lost blocks are recomputed from the source files).
-        batch = batch.persist()
-        try:
-            _publish_late_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _publish_late_batch(batch: DataFrame, batch_id: int) -> None:
         marks = read_if_exists(spark, marks_path)
         previous = None
         if marks is not None:
             previous = (
                 marks.where(F.col(VERSION) < batch_id).agg(F.max("max_event_time")).first()[0]
             )
-        watermark = None if previous is None else previous - lateness
-        rows = batch.where(F.col("rating_timestamp").isNotNull()).withColumn(
+        placed = arrival.with_prior_max(batch, start=previous)
+        rows = placed.where(F.col("rating_timestamp").isNotNull()).withColumn(
             "window_start", F.col("rating_timestamp") - F.pmod("rating_timestamp", F.lit(3600))
         )
-        closed = (
-            F.lit(False)
-            if watermark is None
-            else (F.col("window_start") + 3600 <= F.lit(watermark))
-        )
+        closed = F.coalesce(F.col("window_start") + 3600 <= F.col("prior_max") - lateness, F.lit(False))
         tagged = rows.withColumn("late", closed).withColumn(VERSION, F.lit(batch_id).cast("long"))
         (
             tagged.where(~F.col("late"))
@@ -283,7 +272,7 @@ def late_ratings_dropped(
             .partitionBy(VERSION)
             .parquet(dropped_path)
         )
-        batch_max = batch.agg(F.max("rating_timestamp")).first()[0]
+        batch_max = placed.agg(F.max("rating_timestamp")).first()[0]
         known = [v for v in (previous, batch_max) if v is not None]
         newest = max(known) if known else None
         spark.createDataFrame(
@@ -294,8 +283,8 @@ def late_ratings_dropped(
         for p in (marks_path, counts_path, dropped_path):
             spark.catalog.refreshByPath(p)
 
-    writer = ratings_stream(spark, source_dir, glob, max_files).writeStream.foreachBatch(publish)
-    run_until_caught_up(writer, stream_folder(base, "checkpoint"))
+    stream = arrival.with_arrival_position(ratings_stream(spark, source_dir, glob, max_files))
+    run_until_caught_up(stream.writeStream.foreachBatch(publish), stream_folder(base, "checkpoint"))
     counts = read_if_exists(spark, counts_path)
     dropped = read_if_exists(spark, dropped_path)
     if counts is None:

@@ -1,6 +1,7 @@
 import os
 import time
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,9 +114,10 @@ def test_user_sessions_equal_batch_result(spark, data_root, stream_source, tmp_p
     assert_matches(out, activity.USER_SESSIONS_SQL, f"{data_root}/odd")
 
 
-def test_late_rows_set_apart(spark, data_root, stream_source, tmp_path):
+@pytest.mark.parametrize("max_files", [1, None])
+def test_late_rows_set_apart(spark, data_root, stream_source, tmp_path, max_files):
     result = _run_in_two_goes(
-        lambda src, base: jobs.late_ratings_dropped(spark, src, base, 3600, "*.parquet", 1),
+        lambda src, base: jobs.late_ratings_dropped(spark, src, base, 3600, "*.parquet", max_files),
         stream_source,
         tmp_path,
     )
@@ -123,19 +125,18 @@ def test_late_rows_set_apart(spark, data_root, stream_source, tmp_path):
     ratings = spark.read.parquet(f"{data_root}/odd/ratings.parquet")
     with_ts = ratings.where(F.col("rating_timestamp").isNotNull()).count()
     counted = hourly.agg(F.sum("n_ratings")).first()[0]
-    # Brute force: one batch per file; the watermark before file i is the
-    # largest time in files 0 .. i-1 minus the bound.
+    # Row by row in arrival order, whatever the batches were.
     _, paths = stream_source
     expected = []
     newest = None
     for src, _dst in paths:
-        part = spark.read.parquet(src).where(F.col("rating_timestamp").isNotNull())
-        if newest is not None:
-            mark = newest - 3600
-            ws = F.col("rating_timestamp") - F.pmod("rating_timestamp", F.lit(3600))
-            expected += part.where(ws + 3600 <= mark).collect()
-        top = part.agg(F.max("rating_timestamp")).first()[0]
-        newest = top if newest is None else max(newest, top)
+        for row in pq.read_table(src).to_pylist():
+            t = row["rating_timestamp"]
+            if t is None:
+                continue
+            if newest is not None and t - t % 3600 + 3600 <= newest - 3600:
+                expected.append(tuple(row[c] for c in ratings.columns))
+            newest = t if newest is None else max(newest, t)
     got = spark_rows(dropped.select("user_id", "movie_id", "rating", "rating_timestamp"))
     assert got == spark_rows(spark.createDataFrame(expected, ratings.schema)) if expected else not got
     assert counted + len(got) == with_ts
