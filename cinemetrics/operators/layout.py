@@ -122,35 +122,3 @@ def lookup_many(spark: SparkSession, path: str, values: DataFrame) -> DataFrame:
     buckets = [r[0] for r in wanted.select(bucket_of(key, n)).distinct().collect()]
     table = read_clustered(spark, path).where(F.col(BUCKET).isin(buckets))
     return table.join(wanted.withColumn(BUCKET, bucket_of(key, n)), [BUCKET, key], "left_semi")
-
-
-def merge_into_buckets(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    combine,
-    key: str = "user_id",
-    n: int = 64,
-) -> None:
-    """Merge a batch into a bucketed table, rewriting only touched buckets.
-
-    ``combine`` maps the union of the stored rows of the touched buckets and
-    the batch to the new content of those buckets (for example keep the
-    latest row per key).  With dynamic partition overwrite, buckets the
-    batch does not touch are left as they are.
-    """
-    spark.catalog.refreshByPath(path)
-    batch = batch.withColumn(BUCKET, bucket_of(key, n))
-    touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
-    stored = read_clustered(spark, path).where(F.col(BUCKET).isin(touched))
-    merged = combine(stored.unionByName(batch.select(*stored.columns)))
-    (
-        merged.withColumn(BUCKET, bucket_of(key, n))
-        .repartitionByRange(BUCKET, key)
-        .sortWithinPartitions(BUCKET, key)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-    spark.catalog.refreshByPath(path)

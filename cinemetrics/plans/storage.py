@@ -23,6 +23,7 @@ from cinemetrics.plans import exercise
 from cinemetrics.schema import MOVIES, RATINGS, conform
 from cinemetrics.session import work_path
 from cinemetrics.sources.tables import read_movies, read_ratings, read_table, table_path
+from cinemetrics.sources.versions import complete_versions, version_path
 
 CLUSTER_BUCKETS = 64
 LIKE_THRESHOLD = exercise.LIKE_THRESHOLD
@@ -144,28 +145,38 @@ def latest_path(spark: SparkSession, data_dir: str) -> str:
     return work_path(spark, "latest_ratings", source_tag(data_dir))
 
 
+def _latest_versions(spark: SparkSession, path: str) -> list[int]:
+    return complete_versions(spark, path, layout.LAYOUT_DIR)
+
+
 def store_latest(ratings: DataFrame, path: str, n: int = CLUSTER_BUCKETS) -> None:
-    """Store the latest rating per (user, film), bucketed by user."""
-    layout.write_clustered(quality.latest_ratings(ratings), path, "user_id", n, spread="movie_id")
+    """Store the latest rating per (user, film), bucketed by user, as a new version of the table."""
+    number = max(_latest_versions(ratings.sparkSession, path), default=0) + 1
+    layout.write_clustered(quality.latest_ratings(ratings), version_path(path, number), "user_id", n, spread="movie_id")
 
 
-def merge_latest(spark: SparkSession, path: str, batch: DataFrame) -> None:
-    """Upsert a batch of ratings into the stored latest-ratings table."""
-    _, n = layout.layout_of(spark, path)
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of the stored latest-ratings table."""
+    newest = version_path(path, _latest_versions(spark, path)[-1])
+    return layout.read_clustered(spark, newest).select("user_id", "movie_id", "rating", "rating_timestamp")
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return quality.latest_ratings(rows.drop(layout.BUCKET))
 
-    layout.merge_into_buckets(spark, path, batch, combine, "user_id", n)
+def merge_latest(spark: SparkSession, path: str, batch: DataFrame) -> None:
+    """Upsert a batch of ratings into the stored latest-ratings table.
+
+    The merged table is written beside the stored one and replaces it once it is
+    complete, so a crash at any moment loses no row.  All buckets are written: a
+    batch of more than a few hundred users has rows for each of them anyway.
+    """
+    _, n = layout.layout_of(spark, version_path(path, _latest_versions(spark, path)[-1]))
+    store_latest(read_latest(spark, path).unionByName(batch.select(*RATINGS.names)), path, n)
 
 
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of ratings, stored keyed by (user_id, movie_id)."""
     path = latest_path(spark, data_dir)
     store_latest(read_ratings(spark, data_dir), path)
-    return layout.read_clustered(spark, path).select(
-        "user_id", "movie_id", "rating", "rating_timestamp"
-    )
+    return read_latest(spark, path)
 
 
 # -- enriched fact table, partitioned by year -------------------------------

@@ -9,15 +9,19 @@ versions stay until they are removed by whoever keeps the store.
 from __future__ import annotations
 
 import posixpath
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def complete_versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the complete versions, oldest first."""
-    marks = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "version=*", "_SUCCESS"))
+def complete_versions(spark: SparkSession, path: str, last: str = "") -> list[int]:
+    """Numbers of the complete versions, oldest first.
+
+    ``last`` names the folder that is written last in each, if there are several.
+    """
+    marks = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "version=*", last, "_SUCCESS"))
     found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
-    return sorted(int(f.getPath().getParent().getName().partition("=")[2]) for f in found)
+    return sorted(int(re.search(r"version=(\d+)(?!.*version=)", f.getPath().toString())[1]) for f in found)
 
 
 def version_path(path: str, number: int) -> str:

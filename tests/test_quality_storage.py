@@ -52,17 +52,18 @@ def test_latest_merge_in_batches(spark, data_root, scratch):
     storage.store_latest(parts[0], path, n=8)
     storage.merge_latest(spark, path, parts[2])
     storage.merge_latest(spark, path, parts[1])
-    merged = layout.read_clustered(spark, path).select(
-        "user_id", "movie_id", "rating", "rating_timestamp"
-    )
+    merged = storage.read_latest(spark, path)
     assert_matches(merged, quality.LATEST_RATINGS_SQL, data_dir)
     before = spark_rows(merged)
     # Merging the table into itself changes nothing.
     storage.merge_latest(spark, path, merged.limit(500))
-    again = layout.read_clustered(spark, path).select(
-        "user_id", "movie_id", "rating", "rating_timestamp"
-    )
+    again = storage.read_latest(spark, path)
     assert spark_rows(again) == before
+    # A merge that fails on the way leaves the stored rows as they were.
+    broken = merged.withColumn("rating", F.expr("if(assert_true(user_id < 0) is null, rating, 0)"))
+    with pytest.raises(Exception):
+        storage.merge_latest(spark, path, broken)
+    assert spark_rows(storage.read_latest(spark, path)) == before
 
 
 def test_clustered_layout_and_lookups(spark, data_root):
