@@ -95,3 +95,9 @@ def test_links_of_a_large_group_are_counted_whole():
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.align_tokenizers(docs, tokenizer_json(name=BYTE_LEVEL), alignment.piece_model()).count() == 0
+
+
+def test_blocks_reach_a_task_one_at_a_time(spark):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    rows = alignment.align_tokenizers(docs, tokenizer_json(name=BYTE_LEVEL), alignment.piece_model())
+    assert "FlatMapCoGroupsInArrow" in rows._jdf.queryExecution().toString()
