@@ -52,3 +52,8 @@ def test_matches_plain_python(spark, monkeypatch, seed):
 
 def test_no_documents(spark):
     assert divergence.source_divergence(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_blocks_reach_a_task_one_at_a_time(spark):
+    blocks = divergence.chunk_blocks(spark.createDataFrame([("a b", "en", "x")], "text string, lang string, source string"))
+    assert "FlatMapCoGroupsInArrow" in divergence.term_counts(blocks, 1)._jdf.queryExecution().toString()
