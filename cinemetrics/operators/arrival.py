@@ -7,20 +7,29 @@ modification time, rows by their index in the file (Spark's
 
 The running maximum over arrival order is computed without a window over
 the whole table: positions are range-partitioned (partition ids follow
-arrival order), each partition's own maximum is taken (one number per
-partition, which the driver turns into the maximum of all earlier
-partitions), and a window inside each partition supplies the rest.
+arrival order) and sorted, and each partition is run through once.  Its own
+maximum (one number per partition) is turned by the driver into the maximum
+of all earlier partitions.  So rows are shuffled and stored a single time.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cinemetrics.session import ensure_checkpoint_dir
+from cinemetrics.session import work_path
 
 ARRIVAL_ORDER = ["file_time", "file_path", "row_index"]
 
+# Stands for the newest time while none has arrived.
+NO_TIME = np.iinfo(np.int64).min
+
 # Lateness classes and their upper bounds in seconds (None: unbounded).
 LATENESS_CLASSES = [
     ("on_time", 0),
@@ -49,12 +58,26 @@ def with_prior_max(
     ``positioned`` has the columns of :func:`with_arrival_position`.  ``start`` is
     the newest time of everything that arrived before these rows, if anything did.
     """
-    ensure_checkpoint_dir(positioned.sparkSession)
-    ranged = (
+    spark = positioned.sparkSession
+    ordered = (
         positioned.repartitionByRange(*ARRIVAL_ORDER)
+        .sortWithinPartitions(*ARRIVAL_ORDER)
         .withColumn("part", F.spark_partition_id())
-        .checkpoint()
     )
+    schema = T.StructType([*ordered.schema.fields, T.StructField("earlier", T.LongType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        newest = NO_TIME
+        for batch in batches:
+            times = batch.column(time_col).cast(pa.int64()).fill_null(NO_TIME).to_numpy()
+            reached = np.maximum.accumulate(np.concatenate([[newest], times]))
+            newest = reached[-1]
+            earlier = pa.array(reached[:-1], pa.int64(), mask=reached[:-1] == NO_TIME)
+            yield pa.RecordBatch.from_arrays([*batch.columns, earlier], schema.names)
+
+    path = work_path(spark, "arrival", uuid.uuid4().hex)
+    ordered.mapInArrow(run, schema).write.parquet(path)
+    ranged = spark.read.schema(schema).parquet(path)
     maxima = sorted(
         (r["part"], r["m"])
         for r in ranged.groupBy("part").agg(F.max(time_col).alias("m")).collect()
@@ -70,10 +93,7 @@ def with_prior_max(
         if known
         else F.lit(None).cast("long")
     )
-    earlier = Window.partitionBy("part").orderBy(*ARRIVAL_ORDER).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    return ranged.withColumn("prior_max", F.greatest(F.max(time_col).over(earlier), before_part)).drop("part")
+    return ranged.withColumn("prior_max", F.greatest("earlier", before_part)).drop("part", "earlier")
 
 
 def with_lateness(file_scan: DataFrame, time_col: str = "rating_timestamp") -> DataFrame:

@@ -1,6 +1,6 @@
 import duckdb
 
-from cinemetrics.operators.arrival import LATENESS_CLASSES, arrival_lateness, with_lateness
+from cinemetrics.operators.arrival import LATENESS_CLASSES, arrival_lateness, with_lateness, with_prior_max
 from cinemetrics.sources.tables import read_ratings
 
 
@@ -41,3 +41,18 @@ def test_lateness_equals_a_sequential_scan(spark, data_root):
     for late in want:
         expected[_classify(late)] = expected.get(_classify(late), 0) + 1
     assert summary == expected
+
+
+def test_prior_max_takes_one_run_over_the_ordered_rows(spark):
+    times = [None, 5, 3, None, 9, 2, 12, 1, None, 12, 40, 7]
+    rows = [(t, 0, f"file{i // 4}", i % 4) for i, t in enumerate(times)]
+    arrived = spark.createDataFrame(rows[::-1], "rating_timestamp long, file_time long, file_path string, row_index long")
+    for start in (None, 4):
+        found = with_prior_max(arrived.repartition(3), start=start)
+        assert "Window" not in found._jdf.queryExecution().toString()
+        got = {(r.file_path, r.row_index): r.prior_max for r in found.collect()}
+        newest = start
+        for t, _, path, index in rows:
+            assert got.pop((path, index)) == newest
+            newest = max((v for v in (newest, t) if v is not None), default=None)
+        assert not got
