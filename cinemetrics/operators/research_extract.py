@@ -14,35 +14,34 @@ def pseudonym(secret: Column, user: str = "user_id") -> Column:
     return F.sha2(F.concat(secret, F.lit(":"), inner), 256)
 
 
-def release_periods(rows: DataFrame, k: int = 11) -> DataFrame:
-    """(movie_id, month, period) of ``rows`` (movie_id, month, user_id).
+def with_period(rows: DataFrame, k: int = 11) -> DataFrame:
+    """``rows`` (movie_id, user_id, month, ...) that may be released, with ``period``.
 
-    The period is the month if at least ``k`` users rated the film in it.  Else it is
-    the year, if the months of it that fell short have ``k`` users together; else
-    'all', if all that still fell short have.  Months left after that are not listed.
+    ``month`` counts months since the year 0.  The period is the month if at least
+    ``k`` users rated the film in it.  Else it is the year, if the rows of it that fell
+    short have ``k`` users together; else 'all', if all that still fell short have.
     """
-    # k users prove a month, so no list gets longer than that.
-    first = Window.partitionBy("movie_id", "month").orderBy("user_id")
-    months = (
-        rows.distinct().withColumn("place", F.row_number().over(first)).where(F.col("place") <= k)
-        .groupBy("movie_id", "month").agg(F.collect_list("user_id").alias("users"))
-        .withColumn("year", F.substring_index("month", "-", 1))
-    )
-
-    def together(short: Column, *keys: str) -> Column:
-        users = F.collect_list(F.when(short, F.col("users"))).over(Window.partitionBy(*keys))
-        return F.size(F.array_distinct(F.flatten(users)))
 
-    by_month, by_year = F.size("users") >= k, F.col("in_year") >= k
-    return (
-        months.withColumn("in_year", together(~by_month, "movie_id", "year"))
-        .withColumn("in_all", together(~by_month & ~by_year, "movie_id"))
-        .select(
-            "movie_id", "month",
-            F.when(by_month, F.col("month")).when(by_year, F.col("year")).when(F.col("in_all") >= k, F.lit("all")).alias("period"),
-        )
-        .where("period is not null")
+    def users(*keys: Column | str) -> Column:
+        group = Window.partitionBy("movie_id", *keys)
+        return F.max("place").over(group)
+
+    def placed(df: DataFrame, *keys: Column | str) -> DataFrame:
+        return df.withColumn("place", F.dense_rank().over(Window.partitionBy("movie_id", *keys).orderBy("user_id")))
+
+    year = F.floor(F.col("month") / 12).cast("int")
+    by_month = placed(rows, "month").withColumn("done", F.when(users("month") >= k, F.col("month")).otherwise(-1))
+    # Months that are done keep to themselves, so a film with many ratings is spread over tasks.
+    rest = by_month.drop("place").repartition("movie_id", "done").withColumn("year", year)
+    by_year = placed(rest, "done", "year").withColumn("of_year", F.when(users("done", "year") >= k, F.col("year")).otherwise(-1))
+    by_film = placed(by_year.drop("place"), "done", "of_year").withColumn("in_all", users("done", "of_year") >= k)
+    first_day = F.make_date("year", F.col("month") % 12 + 1, F.lit(1)).cast("timestamp_ntz")
+    period = (
+        F.when(F.col("done") >= 0, F.date_format(first_day, "yyyy-MM"))
+        .when(F.col("of_year") >= 0, F.date_format(first_day, "yyyy"))
+        .when(F.col("in_all"), F.lit("all"))
     )
+    return by_film.withColumn("period", period).where("period is not null").select(*rows.columns, "period")
 
 
 def research_extract(valid: DataFrame, secret: Column, k: int = 11) -> DataFrame:
@@ -50,9 +49,14 @@ def research_extract(valid: DataFrame, secret: Column, k: int = 11) -> DataFrame
 
     ``valid`` are ratings that break no validation rule; repeated rows are kept.
     Every film and period in the result comes with at least ``k`` pseudonyms.  Rows
-    are sorted by what is released, so that their order tells nothing about times.
+    are dealt and sorted by what is released, so that their order tells nothing about
+    times; the rows of one pseudonym lie together, so that files stay small.
     """
-    dated = valid.withColumn("month", F.date_format(C.utc_time(), "yyyy-MM"))
-    periods = release_periods(dated.select("movie_id", "month", "user_id"), k)
-    released = dated.join(periods, ["movie_id", "month"]).select(pseudonym(secret).alias("pseudonym"), "movie_id", "rating", "period")
-    return released.repartitionByRange("movie_id", "pseudonym").sortWithinPartitions("movie_id", "pseudonym", "period", "rating")
+    given = C.utc_time()
+    dated = valid.select("user_id", "movie_id", "rating", (F.year(given) * 12 + F.month(given) - 1).alias("month"))
+    # Short user ids are shuffled; the long pseudonyms are only made afterwards.
+    return (
+        with_period(dated, k).drop("month").repartition(pseudonym(secret))
+        .select(pseudonym(secret).alias("pseudonym"), "movie_id", "rating", "period")
+        .sortWithinPartitions("pseudonym", "movie_id", "period", "rating")
+    )

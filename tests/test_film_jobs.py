@@ -110,3 +110,10 @@ def test_extract_by_hand(spark):
     assert len({row.pseudonym for row in got}) == 4
     other = research_extract(spark.createDataFrame(rows, RATINGS), F.lit("another"), k=3).collect()
     assert not {row.pseudonym for row in got} & {row.pseudonym for row in other}
+
+
+def test_rows_of_a_pseudonym_lie_together(spark):
+    rows = [(u, m, 5, 1588291200) for m in range(20) for u in range(30)]
+    got = research_extract(spark.createDataFrame(rows, RATINGS), F.lit("made up for this test"))
+    seen = [r.pseudonym for r in got.collect()]
+    assert len(seen) == 600 and sum(a != b for a, b in zip(seen, seen[1:])) == 29
