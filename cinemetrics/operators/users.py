@@ -99,8 +99,27 @@ def session_cells(ratings: DataFrame, gap: int = 1800) -> DataFrame:
 
 
 def user_sessions(ratings: DataFrame, gap: int = 1800) -> DataFrame:
-    """Rating sessions: per user, bursts separated by more than ``gap`` seconds."""
-    return sessions_of(session_cells(ratings, gap), gap)
+    """Rating sessions: per user, bursts separated by more than ``gap`` seconds.
+
+    Ratings are dealt by user once, and everything after that is worked out where
+    they lie.  A user's ratings are run through in order of time, never held at once.
+    """
+    timed = ratings.select("user_id", "movie_id", "rating_timestamp").where("user_id is not null and rating_timestamp is not null")
+    by_time = Window.partitionBy("user_id").orderBy("rating_timestamp")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seconds = F.col("rating_timestamp")
+    starts = F.col("before").isNull() | (seconds - F.col("before") > gap)
+    return (
+        timed.withColumn("before", F.lag(seconds).over(by_time))
+        # Starts only grow with time, so the latest one is the largest so far.
+        .withColumn("session_start", F.max(F.when(starts, seconds)).over(so_far))
+        .groupBy("user_id", "session_start")
+        .agg(
+            F.max(seconds).alias("session_end"),
+            F.count("*").alias("n_ratings"),
+            F.count_distinct("movie_id").alias("n_movies"),
+        )
+    )
 
 
 def sessions_of(cells: DataFrame, gap: int = 1800) -> DataFrame:

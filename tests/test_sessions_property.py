@@ -72,3 +72,8 @@ def test_long_session_over_many_slots(spark):
     got = sorted(tuple(r) for r in user_sessions(df, GAP).collect())
     assert got == brute_force(rows)
     assert len(got) == 2
+
+
+def test_ratings_are_shuffled_once(spark):
+    sessions = user_sessions(spark.createDataFrame([(1, 1, 8, 5000)], RATINGS), GAP)
+    assert sessions._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
