@@ -88,16 +88,6 @@ def user_cohort_retention(ratings: DataFrame) -> DataFrame:
     )
 
 
-def session_cells(ratings: DataFrame, gap: int = 1800) -> DataFrame:
-    """Ratings summed up per user, slot of ``gap`` seconds and film."""
-    base = ratings.where(F.col("user_id").isNotNull() & F.col("rating_timestamp").isNotNull())
-    return base.groupBy("user_id", F.floor(F.col("rating_timestamp") / gap).alias("slot"), "movie_id").agg(
-        F.min("rating_timestamp").alias("first_ts"),
-        F.max("rating_timestamp").alias("last_ts"),
-        F.count(F.lit(1)).alias("n"),
-    )
-
-
 def user_sessions(ratings: DataFrame, gap: int = 1800) -> DataFrame:
     """Rating sessions: per user, bursts separated by more than ``gap`` seconds.
 
@@ -120,30 +110,3 @@ def user_sessions(ratings: DataFrame, gap: int = 1800) -> DataFrame:
             F.count_distinct("movie_id").alias("n_movies"),
         )
     )
-
-
-def sessions_of(cells: DataFrame, gap: int = 1800) -> DataFrame:
-    """Sessions from the cells of one or several batches of ratings.
-
-    All ratings of a user in one slot belong to one session, so sessions are
-    decided by a window per user over one row per slot.  Their number is
-    bounded by the time span divided by ``gap``, not by how many ratings the
-    user gave.
-    """
-    by_user = Window.partitionBy("user_id").orderBy("slot")
-    slots = (
-        cells.groupBy("user_id", "slot")
-        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
-        .withColumn("before", F.lag("last_ts").over(by_user))
-    )
-    starts = F.col("before").isNull() | (F.col("first_ts") - F.col("before") > gap)
-    # Starts only grow with time, so the latest one is the largest so far.
-    opened = slots.select(
-        "user_id", "slot", F.max(F.when(starts, F.col("first_ts"))).over(by_user).alias("session_start")
-    )
-    labelled = cells.join(opened, ["user_id", "slot"])
-    return labelled.groupBy("user_id", "session_start").agg(
-        F.max("last_ts").alias("session_end"),
-        F.sum("n").cast("long").alias("n_ratings"),
-        F.count_distinct("movie_id").alias("n_movies"),
-    )

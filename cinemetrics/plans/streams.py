@@ -17,7 +17,7 @@ from cinemetrics.session import work_path
 from cinemetrics.sources.tables import read_movies, table_path
 from cinemetrics.streaming import jobs
 
-STATE_VERSION = "v3"
+STATE_VERSION = "v4"
 
 
 def _base(spark: SparkSession, name: str, data_dir: str) -> str:

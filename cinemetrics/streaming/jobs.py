@@ -197,22 +197,22 @@ def user_sessions(
 ) -> DataFrame:
     """Rating sessions per user over the stream; late rows merge sessions.
 
-    Each batch stores its ratings summed up per user, time slot and film;
-    sessions are derived from these cells when the table is read.  So a batch
-    costs what it holds, and the result equals that of the batch job whatever
-    the arrival order.
+    Each batch stores the ids and times of its ratings, as they come; sessions are
+    derived from these when the table is read.  So a batch costs what it holds, and
+    the result equals that of the batch job whatever the arrival order.
     """
-    cells_path = stream_folder(base, "cells")
+    times_path = stream_folder(base, "times")
+    columns = "user_id long, movie_id long, rating_timestamp long"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        append_changes(users.session_cells(batch, gap), batch_id, cells_path)
+        timed = batch.where("user_id is not null and rating_timestamp is not null")
+        append_changes(timed.select("user_id", "movie_id", "rating_timestamp"), batch_id, times_path)
 
     stream = ratings_stream(spark, source_dir, glob, max_files)
     run_until_caught_up(stream.writeStream.foreachBatch(publish), stream_folder(base, "checkpoint"))
-    spark.catalog.refreshByPath(cells_path)
-    empty = users.session_cells(spark.createDataFrame([], RATINGS), gap)
-    stored = read_if_exists(spark, cells_path, empty.schema)
-    return users.sessions_of(empty if stored is None else stored, gap)
+    spark.catalog.refreshByPath(times_path)
+    stored = read_if_exists(spark, times_path, columns)
+    return users.user_sessions(spark.createDataFrame([], columns) if stored is None else stored, gap)
 
 
 def late_ratings_dropped(

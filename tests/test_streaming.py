@@ -112,6 +112,8 @@ def test_user_sessions_equal_batch_result(spark, data_root, stream_source, tmp_p
         tmp_path,
     )
     assert_matches(out, activity.USER_SESSIONS_SQL, f"{data_root}/odd")
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[-1].count("Exchange") == 1
 
 
 @pytest.mark.parametrize("max_files", [1, None])
