@@ -100,33 +100,6 @@ def hourly_ratings(
     return read_newest(spark, table, ["window_start"], "window_start bigint, n_ratings bigint, n_liked bigint")
 
 
-def daily_title_counts(
-    spark: SparkSession,
-    source_dir: str,
-    movies: DataFrame,
-    base: str,
-    glob: str = "*.parquet",
-    max_files: int | None = None,
-) -> str:
-    """Keep per (UTC day, title) rating counts of the stream joined with the
-    catalogue (a stream-static join); returns the keyed table's path."""
-    table = stream_folder(base, "day_title")
-    counts = (
-        ratings_stream(spark, source_dir, glob, max_files)
-        .where(F.col("rating_timestamp").isNotNull())
-        .join(movies.select("movie_id", "title"), "movie_id")
-        .groupBy(C.day_start("rating_timestamp").alias("day"), "title")
-        .agg(F.count(F.lit(1)).alias("rating_count"))
-    )
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        append_changes(batch, batch_id, table)
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(publish)
-    run_until_caught_up(writer, stream_folder(base, "checkpoint"))
-    return table
-
-
 def daily_top_titles(
     spark: SparkSession,
     source_dir: str,
@@ -136,9 +109,29 @@ def daily_top_titles(
     glob: str = "*.parquet",
     max_files: int | None = None,
 ) -> DataFrame:
-    """Per UTC day, the ``k`` titles rated most often (ties: title, null last)."""
-    table = daily_title_counts(spark, source_dir, movies, base, glob, max_files)
-    counts = read_newest(spark, table, ["day", "title"], "day date, title string, rating_count bigint")
+    """Per UTC day, the ``k`` titles rated most often (ties: title, null last).
+
+    Each batch stores its own counts per day and film; they are added up, and joined
+    with the catalogue, when the table is read.  So no count of an earlier batch is
+    held in memory, and a batch costs what it holds.
+    """
+    table = stream_folder(base, "day_film")
+    columns = "day date, movie_id long, n long"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.where("rating_timestamp is not null and movie_id is not null")
+        counts = dated.groupBy(C.day_start("rating_timestamp").alias("day"), "movie_id").agg(F.count("*").alias("n"))
+        append_changes(counts, batch_id, table)
+
+    stream = ratings_stream(spark, source_dir, glob, max_files)
+    run_until_caught_up(stream.writeStream.foreachBatch(publish), stream_folder(base, "checkpoint"))
+    spark.catalog.refreshByPath(table)
+    stored = read_if_exists(spark, table, columns)
+    counts = (
+        (spark.createDataFrame([], columns) if stored is None else stored)
+        .join(movies.select("movie_id", "title"), "movie_id")
+        .groupBy("day", "title").agg(F.sum("n").alias("rating_count"))
+    )
     order = Window.partitionBy("day").orderBy(F.desc("rating_count"), F.asc_nulls_last("title"))
     return (
         counts.withColumn("rank", F.row_number().over(order))

@@ -93,6 +93,8 @@ def test_daily_top_titles(spark, data_root, stream_source, tmp_path):
         tmp_path,
     )
     assert_matches(out, streams.STREAM_DAILY_TOP_TITLES_SQL, f"{data_root}/odd")
+    # Counts of earlier batches are stored, not carried along in memory.
+    assert not list(tmp_path.glob("**/checkpoint/state"))
 
 
 def test_title_counts_upsert(spark, data_root, stream_source, tmp_path):
