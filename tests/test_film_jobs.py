@@ -49,6 +49,11 @@ def test_turning_points_compare_exact_fractions(spark):
     assert {x.title: (x.turned_at, x.n_before, x.n_after) for x in got} == want
 
 
+def test_turning_points_of_titles_dealt_by_day(spark, monkeypatch):
+    monkeypatch.setattr("cinemetrics.operators.turning_points.MANY", 10)
+    test_turning_points_compare_exact_fractions(spark)
+
+
 def test_raters_decide_a_missing_genre(spark):
     known = [(m, "war" if m < 10 else "comedy") for m in range(30)]
     # User 1 keeps to war films, user 2 to comedies; film 103 was rated in the second table only.
