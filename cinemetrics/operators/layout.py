@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 
 LAYOUT_DIR = "_layout"
 BUCKET = "bucket"
+# Stored bytes of input for each writing task, which sorts its rows in memory.
+TASK_BYTES = 8 << 20
+MAX_TASKS = 20_000
 
 
 def bucket_of(key: Column | str, n: int) -> Column:
@@ -40,13 +43,18 @@ def write_clustered(
     Range partitioning on (bucket, key[, spread]) gives each writing task a
     contiguous run of keys, so files stay few and sorted; the ``spread``
     column lets Spark split a single very large key over several tasks
-    (they write different files into the same bucket folder).
+    (they write different files into the same bucket folder).  The number of
+    tasks grows with the table, so that none has to sort more than fits in memory.
     """
     spark = df.sparkSession
     out = df.withColumn(BUCKET, bucket_of(key, n))
     range_cols = [BUCKET, key] + ([spread] if spread else [])
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    # Spark states a huge size for rows that come from no file; those keep the usual number.
+    tasks = min(size // TASK_BYTES, MAX_TASKS) if size < 1 << 50 else 0
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        out.repartitionByRange(*range_cols)
+        out.repartitionByRange(*([tasks] if tasks > usual else []), *range_cols)
         .sortWithinPartitions(BUCKET, key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")

@@ -81,3 +81,13 @@ def test_enriched_table_without_ratings(spark, scratch):
     spark.createDataFrame([], "user_id long, movie_id long, rating int, rating_timestamp long").write.parquet(f"{scratch}/ratings.parquet")
     spark.createDataFrame([(1, "a", "b")], "movie_id long, title string, genre string").write.parquet(f"{scratch}/movies.parquet")
     assert storage.enriched_ratings_table(spark, scratch).collect() == []
+
+
+def test_larger_tables_are_written_by_more_tasks(spark, scratch, monkeypatch):
+    deliver(spark, scratch, [(u, 1, 8, 100) for u in range(4000)])
+    monkeypatch.setattr(layout, "TASK_BYTES", 500)
+    ratings = spark.read.schema(RATINGS).parquet(f"{scratch}/ratings.parquet")
+    layout.write_clustered(ratings, f"{scratch}/clustered", "user_id", 1)
+    files = [f for f in os.listdir(f"{scratch}/clustered/bucket=0") if f.endswith(".parquet")]
+    assert len(files) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert layout.read_clustered(spark, f"{scratch}/clustered").count() == 4000
