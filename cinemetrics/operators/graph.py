@@ -1,18 +1,20 @@
 """Connected components of the user-film rating graph.
 
 Nodes are users and films (two kinds); a rating links its user and its
-film.  Every node is labelled with the smallest film id of its component
-by min-label propagation, in rounds of DataFrame joins and group-bys:
-
-1. each user takes the smallest label of the films it rated;
-2. each film takes the smallest of its own label and its users' labels;
-3. shortcut: each film takes the label of its label (a film in the same
-   component with a label at most as small), which halves the remaining
-   distance to the root, so long chains converge in few rounds.
-
-Rounds repeat until no film label changes; the labels are checkpointed
-to the shared checkpoint folder every round so lineage stays short and a
-lost executor only costs the current round.
+film.  Every node is labelled with the smallest film id of its component.
+
+Only the first step reads the ratings: each film is linked to the smallest
+film of each of its users, which joins the same films as the ratings do.
+That graph of films is then contracted in rounds of joins and group-bys:
+
+1. each film takes the smallest film that it is linked to, if smaller;
+2. then what that film took, and so on to the end, in doubling steps;
+3. links are carried over to the films taken; equal ones, and links of a
+   film to itself, fall away.
+
+Rounds repeat until no link is left, each over fewer links than the last.
+What a round takes is checkpointed to the shared checkpoint folder, so
+lineage stays short and a lost executor only costs the current round.
 """
 
 from __future__ import annotations
@@ -25,70 +27,33 @@ from cinemetrics.session import ensure_checkpoint_dir
 MAX_ROUNDS = 1000
 
 
-def rating_edges(ratings: DataFrame) -> DataFrame:
-    """Distinct (user_id, movie_id) links with both ids present."""
+def film_links(ratings: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Distinct (a, b): a rated film and the smallest film of one of its users."""
     return (
-        ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-        .select("user_id", "movie_id")
-        .distinct()
+        ratings.select("user_id", F.col("movie_id").alias("a"))
+        .join(firsts.select("user_id", F.col("first").alias("b")), "user_id")
+        .select("a", "b").distinct()
     )
 
 
-def connected_components(ratings: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def connected_components(ratings: DataFrame) -> DataFrame:
     """(node_type, node_id, component) for every user and film with a link."""
-    spark = ratings.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = rating_edges(ratings).checkpoint()
-    # Start each film one step in: the smallest film id among the films of
-    # its users (every film has at least one user).
-    first_users = edges.groupBy("user_id").agg(F.min("movie_id").alias("label"))
-    films = (
-        edges.join(first_users, "user_id")
-        .groupBy("movie_id")
-        .agg(F.min("label").alias("label"))
-        .checkpoint()
-    )
+    ensure_checkpoint_dir(ratings.sparkSession)
+    linked = ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
+    firsts = linked.groupBy("user_id").agg(F.min("movie_id").alias("first")).checkpoint()
+    links = film_links(linked, firsts).checkpoint()
+    films = links.select(F.col("a").alias("movie_id")).distinct().withColumn("label", F.col("movie_id"))
+    links = links.where("a != b")
     rounds = 0
-    while True:
+    while not links.isEmpty():
         rounds += 1
         if rounds > MAX_ROUNDS:
-            raise RuntimeError("label propagation did not converge")
-        user_labels = (
-            edges.join(films, "movie_id")
-            .groupBy("user_id")
-            .agg(F.min("label").alias("label"))
-        )
-        from_users = (
-            edges.join(user_labels, "user_id")
-            .groupBy("movie_id")
-            .agg(F.min("label").alias("via_users"))
-        )
-        stepped = films.join(from_users, "movie_id", "left").select(
-            "movie_id",
-            F.col("label").alias("old"),
-            F.least("label", F.coalesce("via_users", "label")).alias("label"),
-        )
-        jumped = (
-            stepped.alias("s")
-            .join(stepped.alias("t"), F.col("s.label") == F.col("t.movie_id"), "left")
-            .select(
-                F.col("s.movie_id").alias("movie_id"),
-                F.col("s.old").alias("old"),
-                F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias(
-                    "label"
-                ),
-            )
-        )
-        if rounds % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        films = jumped.select("movie_id", "label")
-        if changed == 0:
-            break
-    user_labels = (
-        edges.join(films, "movie_id").groupBy("user_id").agg(F.min("label").alias("label"))
-    )
-    return user_labels.select(
+            raise RuntimeError("the graph of films did not contract")
+        taken = _taken(links)
+        films = _relabelled(films, "label", taken).checkpoint()
+        links = _relabelled(_relabelled(links, "a", taken), "b", taken).where("a != b").distinct().checkpoint()
+    users = firsts.join(films, firsts["first"] == films["movie_id"])
+    return users.select(
         F.lit("user").alias("node_type"),
         F.col("user_id").alias("node_id"),
         F.col("label").alias("component"),
@@ -99,3 +64,30 @@ def connected_components(ratings: DataFrame, checkpoint_every: int = 1) -> DataF
             F.col("label").alias("component"),
         )
     )
+
+
+def _taken(links: DataFrame) -> DataFrame:
+    """(film, target) for the films that have a smaller neighbour.
+
+    The target is where the way from smallest neighbour to smallest neighbour ends;
+    each step doubles how far it is followed.
+    """
+    both = links.select("a", "b").union(links.select("b", "a"))
+    taken = both.groupBy(F.col("a").alias("film")).agg(F.min("b").alias("target")).where("target < film").checkpoint()
+    while True:
+        beyond = taken.select(F.col("film").alias("target"), F.col("target").alias("beyond"))
+        further = taken.join(beyond, "target", "left").select(
+            "film", F.coalesce("beyond", "target").alias("target"), F.col("beyond").isNotNull().alias("moved")
+        ).checkpoint()
+        taken = further.select("film", "target")
+        if further.where("moved").isEmpty():
+            return taken
+
+
+def _relabelled(rows: DataFrame, column: str, taken: DataFrame) -> DataFrame:
+    """``rows`` with the films in ``column`` replaced by those they took."""
+    return (
+        rows.join(taken.withColumnRenamed("film", column), column, "left")
+        .withColumn(column, F.coalesce("target", column))
+        .select(*rows.columns)
+    )

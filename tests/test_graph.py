@@ -1,4 +1,6 @@
-from cinemetrics.operators.graph import connected_components
+from pyspark.sql import functions as F
+
+from cinemetrics.operators.graph import connected_components, film_links
 from cinemetrics.schema import RATINGS
 
 
@@ -50,3 +52,10 @@ def test_long_chain_converges(spark):
     edges = {(u, m) for u, m, _, _ in rows if u is not None and m is not None}
     assert got == _union_find(edges)
     assert got[("user", 0)] == 1000 - 60
+
+
+def test_ratings_shrink_to_few_film_links(spark):
+    # Made-up ratings: 50 users who all rated the same three films.
+    ratings = spark.createDataFrame([(u, m, 5, 1) for u in range(50) for m in (3, 4, 9)], RATINGS)
+    firsts = ratings.groupBy("user_id").agg(F.min("movie_id").alias("first"))
+    assert sorted(map(tuple, film_links(ratings, firsts).collect())) == [(3, 3), (4, 3), (9, 3)]
