@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 LAYOUT_DIR = "_layout"
 BUCKET = "bucket"
-# Stored bytes of input for each writing task, which sorts its rows in memory.
+# Stored bytes of input for each task, which sorts or counts its rows in memory.
 TASK_BYTES = 8 << 20
 MAX_TASKS = 20_000
 
@@ -35,6 +35,22 @@ def bucket_of(key: Column | str, n: int) -> Column:
     return F.pmod(F.xxhash64(k.cast("long")), F.lit(n)).cast("int")
 
 
+def tasks_for(df: DataFrame) -> int:
+    """Tasks among which the rows of ``df`` fit in memory; 0 if their size is unknown."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    # Spark states a huge size for rows that come from no file.
+    return min(size // TASK_BYTES + 1, MAX_TASKS) if size < 1 << 50 else 0
+
+
+def dealt(rows: DataFrame, source: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` dealt out by ``columns`` to a number of tasks that grows with ``source``.
+
+    So a task holds about as many rows of a large table as of a small one.
+    """
+    tasks = tasks_for(source)
+    return rows.repartition(*([max(tasks, rows.sparkSession.sparkContext.defaultParallelism)] if tasks else []), *columns)
+
+
 def write_clustered(
     df: DataFrame, path: str, key: str = "user_id", n: int = 64, spread: str | None = None
 ) -> None:
@@ -49,9 +65,7 @@ def write_clustered(
     spark = df.sparkSession
     out = df.withColumn(BUCKET, bucket_of(key, n))
     range_cols = [BUCKET, key] + ([spread] if spread else [])
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    # Spark states a huge size for rows that come from no file; those keep the usual number.
-    tasks = min(size // TASK_BYTES, MAX_TASKS) if size < 1 << 50 else 0
+    tasks = tasks_for(df)
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         out.repartitionByRange(*([tasks] if tasks > usual else []), *range_cols)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinemetrics.functions import columns as C
 from cinemetrics.operators.enrich import genre_rows
+from cinemetrics.operators.layout import dealt
 from cinemetrics.operators.pooling import mean_of, per_movie, pooled, rating_measures, with_catalogue
 
 
@@ -76,12 +77,15 @@ def title_daily_cumulative(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
     The running total is a window per title over at most one row per day,
     so its size is bounded by the time span, not by the number of ratings.
+    Few ratings share a film and a day, so rows are dealt out before they are
+    counted, to tasks whose number grows with the table.
     """
-    dated = ratings.where(F.col("rating_timestamp").isNotNull()).withColumn(
-        "day", C.day_start("rating_timestamp")
+    dated = ratings.where("rating_timestamp is not null and movie_id is not null").select(
+        "movie_id", C.day_start("rating_timestamp").alias("day")
     )
-    counts = per_movie(dated, F.count(F.lit(1)).alias("n_day"), keys=("day",))
-    per_day = pooled(with_catalogue(counts, movies), ["title", "day"], ["n_day"])
+    counts = per_movie(dealt(dated, ratings, "movie_id", "day"), F.count(F.lit(1)).alias("n_day"), keys=("day",))
+    paired = with_catalogue(dealt(counts, ratings, "movie_id"), movies).select("title", "day", "n_day")
+    per_day = pooled(dealt(paired, ratings, "title"), ["title", "day"], ["n_day"])
     running = Window.partitionBy("title").orderBy("day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
