@@ -3,6 +3,7 @@
 import pytest
 
 from cinemetrics.operators import layout
+from cinemetrics.operators.models import genre_like_shares
 from cinemetrics.operators.titles import title_daily_cumulative
 from cinemetrics.sources.tables import read_movies, read_ratings
 
@@ -17,3 +18,7 @@ def tables(spark, small_dir, monkeypatch):
 
 def test_daily_totals(tables):
     assert title_daily_cumulative(*tables).rdd.getNumPartitions() >= 40
+
+
+def test_like_shares(tables):
+    assert genre_like_shares(*tables)[0].rdd.getNumPartitions() >= 40
