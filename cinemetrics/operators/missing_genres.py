@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetrics.operators.films import clean_genres
+from cinemetrics.operators.layout import dealt
+from cinemetrics.session import ensure_checkpoint_dir
 
 
 def film_genres(movies: DataFrame) -> DataFrame:
@@ -23,18 +25,27 @@ def voted_genres(wanted: DataFrame, known: DataFrame, ratings: DataFrame, doubt:
     taste are added to each rater's own.  Equal scores go to the first genre by name.
     Films without a rater who rated a film of ``known`` are left out.
     """
-    seen = ratings.select("user_id", "movie_id").dropna().distinct()
-    taste = seen.join(known, "movie_id").groupBy("user_id", "genre").agg(F.count("*").alias("n"))
+    ensure_checkpoint_dir(ratings.sparkSession)
+    ensure_checkpoint_dir(ratings.sparkSession)
+    films = known.groupBy("movie_id").agg(F.collect_list("genre").alias("genres")).join(
+        wanted.select("movie_id", F.lit(True).alias("asked")), "movie_id", "full"
+    )
+    # Dealt out by user once: all that follows up to the votes stays in the same task.
+    rated = ratings.select("user_id", "movie_id").dropna().join(films, "movie_id")
+    seen = dealt(rated, ratings, "user_id").distinct().checkpoint()
     # One row per genre, so the window over all of them is small.
-    share = taste.groupBy("genre").agg(F.sum("n").alias("n")).select(
+    share = seen.select(F.explode("genres").alias("genre")).groupBy("genre").agg(F.count("*").alias("n")).select(
         "genre", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share")
+    ).checkpoint()
+    taste = seen.select("user_id", F.explode("genres").alias("genre")).groupBy("user_id", "genre").agg(F.count("*").alias("n"))
+    votes = taste.join(F.broadcast(share), "genre").select(
+        "user_id", "genre", F.log1p(F.col("n") / (doubt * F.col("share"))).alias("vote")
     )
-    votes = taste.join(share, "genre").select("user_id", "genre", F.log1p(F.col("n") / (doubt * F.col("share"))).alias("vote"))
     score = F.round(F.col("votes") + F.log("share"), 9)
     return (
-        seen.join(wanted.select("movie_id"), "movie_id").join(votes, "user_id")
+        seen.where("asked").select("user_id", "movie_id").join(votes, "user_id")
         .groupBy("movie_id", "genre").agg(F.sum("vote").alias("votes"))
-        .join(share, "genre").groupBy("movie_id").agg(F.min_by("genre", F.struct(-score, "genre")).alias("genre"))
+        .join(F.broadcast(share), "genre").groupBy("movie_id").agg(F.min_by("genre", F.struct(-score, "genre")).alias("genre"))
     )
 
 
@@ -46,8 +57,12 @@ def likely_genres(wanted: DataFrame, known: DataFrame, *ratings: DataFrame) -> D
     """
     counts = known.groupBy("genre").agg(F.count("*").alias("films"))
     commonest = counts.agg(F.min_by("genre", F.struct(-F.col("films"), "genre"))).scalar()
-    result, guesses = wanted.select("movie_id"), []
-    for i, table in enumerate(ratings):
-        guesses.append(f"guess_{i}")
-        result = result.join(voted_genres(wanted, known, table).withColumnRenamed("genre", guesses[-1]), "movie_id", "left")
-    return result.select("movie_id", F.coalesce(*guesses, commonest).alias("genre"))
+    left, guesses = wanted.select("movie_id"), []
+    for table in ratings:
+        # Later tables are only asked about films that the earlier ones leave open.
+        guesses.append(voted_genres(left, known, table).checkpoint())
+        left = left.join(guesses[-1], "movie_id", "left_anti").checkpoint()
+    result = left.select("movie_id", commonest.alias("genre"))
+    for guess in guesses:
+        result = result.unionByName(guess)
+    return result

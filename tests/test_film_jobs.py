@@ -7,7 +7,8 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from cinemetrics.operators.missing_genres import likely_genres
+from cinemetrics.operators import missing_genres
+from cinemetrics.operators.missing_genres import likely_genres, voted_genres
 from cinemetrics.operators.research_extract import research_extract
 from cinemetrics.operators.turning_points import turning_points
 from cinemetrics.plans import films
@@ -67,6 +68,21 @@ def test_raters_decide_a_missing_genre(spark):
     assert dict(nothing.collect()) == dict.fromkeys((101, 102, 103, 104))
 
 
+def test_later_ratings_are_asked_only_about_open_films(spark, monkeypatch):
+    asked = []
+
+    def noted(wanted, known, ratings):
+        asked.append({r.movie_id for r in wanted.select("movie_id").collect()})
+        return voted_genres(wanted, known, ratings)
+
+    monkeypatch.setattr(missing_genres, "voted_genres", noted)
+    known = spark.createDataFrame([(1, "war")], "movie_id long, genre string")
+    tables = [spark.createDataFrame([(7, 1, 5, 1), (7, m, 5, 1)], RATINGS) for m in (101, 102)]
+    wanted = spark.createDataFrame([(m,) for m in (101, 102, 103)], "movie_id long")
+    assert dict(likely_genres(wanted, known, *tables).collect()) == dict.fromkeys((101, 102, 103), "war")
+    assert asked == [{101, 102, 103}, {102, 103}]
+
+
 TOKENS = "(SELECT movie_id, lower(trim(unnest(string_split(genre, '|')), ' ')) AS token FROM movies)"
 
 
