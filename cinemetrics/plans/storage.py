@@ -189,10 +189,11 @@ def write_enriched(
 
     Without ``years`` the whole table is replaced.  With a list of years
     only those years' partitions are replaced, also where a year has no rows
-    any more; the others are left untouched.
+    any more; the others are left untouched.  The whole table is written by tasks
+    whose number grows with it, so that each can sort its rows by year in memory.
     """
     if years is None:
-        table = enrich.enriched_ratings(ratings, movies, LIKE_THRESHOLD, "UTC")
+        table = enrich.enriched_ratings(layout.dealt(ratings, ratings, "movie_id"), movies, LIKE_THRESHOLD, "UTC")
         table.write.mode("overwrite").partitionBy("rating_year").parquet(path)
         return
     seconds = F.col("rating_timestamp")

@@ -5,6 +5,7 @@ import pytest
 from cinemetrics.operators import layout
 from cinemetrics.operators.models import genre_like_shares
 from cinemetrics.operators.titles import title_daily_cumulative
+from cinemetrics.plans.storage import write_enriched
 from cinemetrics.sources.tables import read_movies, read_ratings
 
 
@@ -22,3 +23,10 @@ def test_daily_totals(tables):
 
 def test_like_shares(tables):
     assert genre_like_shares(*tables)[0].rdd.getNumPartitions() >= 40
+
+
+def test_enriched_table(spark, tables, scratch):
+    movies, ratings = tables
+    write_enriched(ratings, movies, f"{scratch}/enriched")
+    names = {f.rsplit("/", 1)[1][:10] for f in spark.read.parquet(f"{scratch}/enriched").inputFiles()}
+    assert len(names) >= 40
