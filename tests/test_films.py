@@ -60,6 +60,20 @@ def test_scores_allow_for_a_strict_rater(spark):
     assert got["a"] > got["b"] + 0.5
 
 
+def test_rounds_leave_ratings_where_they_lie(spark, monkeypatch):
+    plans, frame = [], type(spark.range(1))
+    store = frame.checkpoint
+
+    def checkpoint(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(frame, "checkpoint", checkpoint)
+    rows = [(u, m, (u * m) % 11, 1) for u in range(9) for m in range(1 + u)]
+    fair_scores(spark.createDataFrame(rows, RATINGS), spark.createDataFrame([(m, f"film {m}", None) for m in range(9)], MOVIES))
+    assert len(plans) > 2 and not [p for p in plans if "Join Inner, (user_id" in p]
+
+
 def test_no_ratings_give_no_scores(spark):
     assert fair_scores(spark.createDataFrame([], RATINGS), spark.createDataFrame([(1, "a", None)], MOVIES)).collect() == []
 
