@@ -5,11 +5,10 @@ timestamp that arrived before it.  Arrival order is file order: files by
 modification time, rows by their index in the file (Spark's
 ``_metadata.row_index``), so the input must be a file scan.
 
-The running maximum over arrival order is computed without a window over
-the whole table: positions are range-partitioned (partition ids follow
-arrival order) and sorted, and each partition is run through once.  Its own
-maximum (one number per partition) is turned by the driver into the maximum
-of all earlier partitions.  So rows are shuffled and stored a single time.
+A scan gives the rows of a file in stretches that follow its order, so every
+stretch is run through where it is read, and no row is shuffled.  Its own maximum
+(one row per stretch) is turned into the maximum of all earlier stretches.  Rows
+that were mixed since the scan are sorted first.
 """
 
 from __future__ import annotations
@@ -19,7 +18,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,42 +58,67 @@ def with_prior_max(
     ``positioned`` has the columns of :func:`with_arrival_position`.  ``start`` is
     the newest time of everything that arrived before these rows, if anything did.
     """
+    ranged, stretches = _run_through(positioned, time_col)
+    if stretches is None:
+        ranged, stretches = _run_through(
+            positioned.repartitionByRange(*ARRIVAL_ORDER).sortWithinPartitions(*ARRIVAL_ORDER), time_col
+        )
+    carry, running = [], start
+    for r in stretches:
+        carry.append((r["stretch"], running))
+        if r["newest"] is not None:
+            running = r["newest"] if running is None else max(running, r["newest"])
+    before = positioned.sparkSession.createDataFrame(carry, "stretch long, before long")
+    return (
+        ranged.join(F.broadcast(before), "stretch")
+        .withColumn("prior_max", F.greatest("earlier", "before"))
+        .select(*positioned.columns, "prior_max")
+    )
+
+
+def _run_through(positioned: DataFrame, time_col: str) -> tuple[DataFrame, list[Row] | None]:
+    """The stored rows with ``stretch`` and ``earlier``, the newest time before them in it.
+
+    A stretch is a run of ascending rows of one file within a task.  Also returns
+    all stretches in order of arrival, or None if some overlap.
+    """
     spark = positioned.sparkSession
-    ordered = (
-        positioned.repartitionByRange(*ARRIVAL_ORDER)
-        .sortWithinPartitions(*ARRIVAL_ORDER)
-        .withColumn("part", F.spark_partition_id())
+    schema = T.StructType(
+        [*positioned.schema.fields, T.StructField("stretch", T.LongType()), T.StructField("earlier", T.LongType())]
     )
-    schema = T.StructType([*ordered.schema.fields, T.StructField("earlier", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        newest = NO_TIME
+        number, newest, last = TaskContext.get().partitionId() << 32, NO_TIME, None
         for batch in batches:
+            if not len(batch):
+                continue
             times = batch.column(time_col).cast(pa.int64()).fill_null(NO_TIME).to_numpy()
-            reached = np.maximum.accumulate(np.concatenate([[newest], times]))
-            newest = reached[-1]
-            earlier = pa.array(reached[:-1], pa.int64(), mask=reached[:-1] == NO_TIME)
-            yield pa.RecordBatch.from_arrays([*batch.columns, earlier], schema.names)
+            index = batch.column("row_index").to_numpy()
+            files = batch.column("file_path").dictionary_encode()
+            names, file = files.dictionary.to_pylist(), files.indices.to_numpy()
+            breaks = np.flatnonzero((np.diff(file) != 0) | (np.diff(index) <= 0)) + 1
+            stretch, earlier = np.empty(len(batch), np.int64), np.empty(len(batch), np.int64)
+            for a, b in zip([0, *breaks.tolist()], [*breaks.tolist(), len(batch)]):
+                if a or last is None or last[0] != names[file[a]] or last[1] >= index[a]:
+                    number, newest = number + 1, NO_TIME
+                reached = np.maximum.accumulate(np.concatenate([[newest], times[a:b]]))
+                stretch[a:b], earlier[a:b], newest = number, reached[:-1], reached[-1]
+                last = names[file[b - 1]], index[b - 1]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(stretch), pa.array(earlier, mask=earlier == NO_TIME)], schema.names
+            )
 
     path = work_path(spark, "arrival", uuid.uuid4().hex)
-    ordered.mapInArrow(run, schema).write.parquet(path)
+    positioned.mapInArrow(run, schema).write.parquet(path)
     ranged = spark.read.schema(schema).parquet(path)
-    maxima = sorted(
-        (r["part"], r["m"])
-        for r in ranged.groupBy("part").agg(F.max(time_col).alias("m")).collect()
-    )
-    carry, running = [], start
-    for part, m in maxima:
-        carry.append((part, running))
-        if m is not None:
-            running = m if running is None else max(running, m)
-    known = [(p, c) for p, c in carry if c is not None]
-    before_part = (
-        F.create_map(*[x for p, c in known for x in (F.lit(p), F.lit(c).cast("long"))])[F.col("part")]
-        if known
-        else F.lit(None).cast("long")
+    found = ranged.groupBy("stretch", "file_time", "file_path").agg(
+        F.min("row_index").alias("first"), F.max("row_index").alias("last"), F.max(time_col).alias("newest")
     )
-    return ranged.withColumn("prior_max", F.greatest("earlier", before_part)).drop("part", "earlier")
+    # A mixed table may have a stretch for every few rows; these stay where they are.
+    follows = Window.partitionBy("file_time", "file_path").orderBy("first")
+    if not found.withColumn("end", F.lag("last").over(follows)).where("end >= first").isEmpty():
+        return ranged, None
+    return ranged, found.orderBy("file_time", "file_path", "first").collect()
 
 
 def with_lateness(file_scan: DataFrame, time_col: str = "rating_timestamp") -> DataFrame:

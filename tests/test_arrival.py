@@ -56,3 +56,11 @@ def test_prior_max_takes_one_run_over_the_ordered_rows(spark):
             assert got.pop((path, index)) == newest
             newest = max((v for v in (newest, t) if v is not None), default=None)
         assert not got
+
+
+def test_rows_of_a_scan_are_not_shuffled(spark, scratch, monkeypatch):
+    times = [(5, 1), (9, 2), (None, 3), (2, 4), (12, 5), (7, 6)]
+    spark.createDataFrame(times, "rating_timestamp long, n int").coalesce(1).write.parquet(f"{scratch}/rows")
+    monkeypatch.setattr(type(spark.range(1)), "repartitionByRange", None)
+    rows = with_lateness(spark.read.parquet(f"{scratch}/rows")).orderBy("n").collect()
+    assert [(r.prior_max, r.lateness) for r in rows] == [(None, 0), (5, 0), (9, None), (9, 7), (9, 0), (12, 5)]
