@@ -101,3 +101,12 @@ def test_blocks_reach_a_task_one_at_a_time(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     rows = alignment.align_tokenizers(docs, tokenizer_json(name=BYTE_LEVEL), alignment.piece_model())
     assert "FlatMapCoGroupsInArrow" in rows._jdf.queryExecution().toString()
+
+
+def test_texts_encoded_in_a_row_keep_their_own_ids():
+    coder = alignment.PairedTokenizers(tokenizer_json(name=BYTE_LEVEL), alignment.piece_model())
+    spaced = [f" {text or ''}" for text in TEXTS] * 30
+    lists = coder.encode_joined(spaced, np.array([len(text.encode()) for text in spaced]))
+    want = [one.ids for one in coder.a.encode_batch(spaced, add_special_tokens=False)]
+    assert lists.lengths.tolist() == [len(ids) for ids in want]
+    assert lists.values.tolist() == [i for ids in want for i in ids]
