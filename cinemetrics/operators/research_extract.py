publish_research_extract: hold fewer ratings in each task

Symptom: On larger tables the job spilled several times its input to disk while it worked out the periods and sorted the extract.
Evidence: Spark sized partitions by their compressed bytes, so a task got 2.4 million ratings, and the stage for years held two sorted copies of them: 520 MB in the largest task and 518 MB spilled for 132 MB of ratings (local[6], 3 GB heap).
Fix: The number of tasks grows with the ratings in all three shuffles. Users of months and years that fell short are counted as small sets, fewer than k for each of them, instead of sorting all ratings by user again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2053 -> 2108 s, shuffle 6.75 -> 6.79 GB, spill 0.30 -> 0.00 GB, read 3.40 -> 3.31 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 1309 -> 235 MB; at 6 GB of input CPU 12465 -> 11600 s, shuffle 41.08 -> 42.65 GB, spill 4.16 -> 0.08 GB, read 20.63 -> 20.13 GB, longest task 40 -> 16 s, peak JVM execution memory of a task 1544 -> 638 MB; with hot keys, at 1 GB of input CPU 2257 -> 2070 s, shuffle 5.85 -> 5.90 GB, spill 0.99 -> 0.13 GB, read 3.11 -> 3.03 GB, longest task 59 -> 82 s, peak JVM execution memory of a task 2080 -> 3154 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetrics.functions import columns as C
+from cinemetrics.operators import layout
 
 
 def pseudonym(secret: Column, user: str = "user_id") -> Column:
@@ -22,19 +23,22 @@ def with_period(rows: DataFrame, k: int = 11) -> DataFrame:
     short have ``k`` users together; else 'all', if all that still fell short have.
     """
 
-    def users(*keys: Column | str) -> Column:
-        group = Window.partitionBy("movie_id", *keys)
-        return F.max("place").over(group)
+    in_month = Window.partitionBy("movie_id", "month")
+    place = F.dense_rank().over(in_month.orderBy("user_id"))
+    by_month = (
+        layout.dealt(rows, rows, "movie_id", "month").withColumn("place", place)
+        .withColumn("done", F.when(F.max("place").over(in_month) >= k, F.col("month")).otherwise(-1)).drop("place")
+    )
 
-    def placed(df: DataFrame, *keys: Column | str) -> DataFrame:
-        return df.withColumn("place", F.dense_rank().over(Window.partitionBy("movie_id", *keys).orderBy("user_id")))
+    def users(short: Column, *keys: str) -> Column:
+        return F.size(F.collect_set(F.when(short, F.col("user_id"))).over(Window.partitionBy("movie_id", "done", *keys)))
 
-    year = F.floor(F.col("month") / 12).cast("int")
-    by_month = placed(rows, "month").withColumn("done", F.when(users("month") >= k, F.col("month")).otherwise(-1))
     # Months that are done keep to themselves, so a film with many ratings is spread over tasks.
-    rest = by_month.drop("place").repartition("movie_id", "done").withColumn("year", year)
-    by_year = placed(rest, "done", "year").withColumn("of_year", F.when(users("done", "year") >= k, F.col("year")).otherwise(-1))
-    by_film = placed(by_year.drop("place"), "done", "of_year").withColumn("in_all", users("done", "of_year") >= k)
+    rest = layout.dealt(by_month, rows, "movie_id", "done").withColumn("year", F.floor(F.col("month") / 12).cast("int"))
+    # Months and years that fell short have fewer than k users each, so sets of these stay
+    # small, and rows need no further sorting by user.
+    by_year = rest.withColumn("of_year", F.when(users(F.col("done") < 0, "year") >= k, F.col("year")).otherwise(-1))
+    by_film = by_year.withColumn("in_all", users((F.col("done") < 0) & (F.col("of_year") < 0)) >= k)
     first_day = F.make_date("year", F.col("month") % 12 + 1, F.lit(1)).cast("timestamp_ntz")
     period = (
         F.when(F.col("done") >= 0, F.date_format(first_day, "yyyy-MM"))
@@ -56,7 +60,7 @@ def research_extract(valid: DataFrame, secret: Column, k: int = 11) -> DataFrame
     dated = valid.select("user_id", "movie_id", "rating", (F.year(given) * 12 + F.month(given) - 1).alias("month"))
     # Short user ids are shuffled; the long pseudonyms are only made afterwards.
     return (
-        with_period(dated, k).drop("month").repartition(pseudonym(secret))
+        layout.dealt(with_period(dated, k).drop("month"), dated, pseudonym(secret))
         .select(pseudonym(secret).alias("pseudonym"), "movie_id", "rating", "period")
         .sortWithinPartitions("pseudonym", "movie_id", "period", "rating")
     )

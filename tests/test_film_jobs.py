@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from datetime import datetime, timezone
 from fractions import Fraction
 
 import pytest
@@ -133,6 +134,23 @@ def test_extract_by_hand(spark):
     assert not {row.pseudonym for row in got} & {row.pseudonym for row in other}
 
 
+def test_extract_counts_users_left_over_by_months_and_years(spark):
+    r, k, month = random.Random(3), 4, 2_678_400
+    # Films with more ratings reach k users in shorter periods; some users rate a film again and again.
+    rows = [(r.randrange(9), film, r.randrange(11), r.randrange(1, 40) * month) for film in range(40) for _ in range(film + 1)] * 2
+    left = [(*row, datetime.fromtimestamp(row[3], timezone.utc).strftime("%Y-%m")) for row in rows]
+    want = []
+    for size in (7, 4, 0):
+        users = defaultdict(set)
+        for user, film, _, _, day in left:
+            users[film, day[:size]].add(user)
+        want += [(row[1], row[2], row[4][:size] or "all") for row in left if len(users[row[1], row[4][:size]]) >= k]
+        left = [row for row in left if len(users[row[1], row[4][:size]]) < k]
+    assert left and {len(period) for _, _, period in want} == {7, 4, 3}
+    got = research_extract(spark.createDataFrame(rows, RATINGS), F.lit("made up for this test"), k)
+    assert sorted(map(tuple, got.drop("pseudonym").collect())) == sorted(want)
+
+
 def test_rows_of_a_pseudonym_lie_together(spark):
     rows = [(u, m, 5, 1588291200) for m in range(20) for u in range(30)]
     got = research_extract(spark.createDataFrame(rows, RATINGS), F.lit("made up for this test"))
