build_film_table: read ratings twice, not three times, and shuffle them less

Symptom: The build read all ratings once for each of its three tables and shuffled them four times; with 16.7 million ratings it ran out of the disk space it may use.
Evidence: Ratings were sorted and shuffled by user and film, then by film, then by user and title with the full title in every row (503 MB of 1437 MB shuffled, local[6]); the ratings of unknown films took another shuffle and scan of their own.
Fix: Broken ratings and those of unknown films are found in one pass and kept on disk until both tables are written. Ratings join the catalogue first, carry two numbers instead of the title, and are dealt by user and title once.
Effect: at 1 GB of input CPU 1318 -> 811 s, shuffle 9.28 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 2.54 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 807 -> 138 MB; at 6 GB of input CPU 6031 -> 3435 s, shuffle 53.62 -> 22.52 GB, spill 3.33 -> 0.00 GB, read 22.56 -> 15.19 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 1042 -> 499 MB; with hot keys, at 1 GB of input CPU 1057 -> 742 s, shuffle 6.72 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.43 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 707 -> 373 MB.

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetrics.functions import columns as C
+from cinemetrics.operators import layout
 
 
 def clean_genres(genre: str = "genre") -> Column:
@@ -19,6 +20,17 @@ def known_titles(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", "title").where("title is not null").distinct()
 
 
+def numbered_titles(movies: DataFrame) -> DataFrame:
+    """``known_titles`` with two numbers that stand for the title in larger tables.
+
+    These are the lowest film id of the title, and its place among the titles that
+    share this lowest id.
+    """
+    lowest = F.min("movie_id").over(Window.partitionBy("title"))
+    place = F.dense_rank().over(Window.partitionBy("first_id").orderBy("title"))
+    return known_titles(movies).withColumn("first_id", lowest).withColumn("place", place)
+
+
 def film_table(movies: DataFrame, valid: DataFrame, threshold: int = C.DEFAULT_LIKE_THRESHOLD) -> DataFrame:
     """One row per title: release_year, genres, n_raters, n_liked, mean_rating.
 
@@ -27,18 +39,19 @@ def film_table(movies: DataFrame, valid: DataFrame, threshold: int = C.DEFAULT_L
     rating (the higher of two given at the same second).  Genres are the distinct
     tokens of all rows of a title, sorted.  Repeated rows change nothing.
     """
-    latest = F.max(F.struct("rating_timestamp", "rating")).alias("latest")
+    titles = numbered_titles(movies)
+    rated = valid.join(titles.drop("title"), "movie_id").drop("movie_id")
     counted = (
-        # Once per film id before the join, then once per title.
-        valid.groupBy("user_id", "movie_id").agg(latest)
-        .join(known_titles(movies), "movie_id")
-        .groupBy("user_id", "title").agg(F.max("latest").alias("latest"))
-        .select("title", F.col("latest.rating").alias("rating"))
-        .groupBy("title")
+        # Dealt first, as users seldom rate a film twice: so ratings are sorted once, not also before the shuffle.
+        layout.dealt(rated, valid, "user_id", "first_id", "place")
+        .groupBy("user_id", "first_id", "place").agg(F.max(F.struct("rating_timestamp", "rating")).alias("latest"))
+        .select("first_id", "place", F.col("latest.rating").alias("rating"))
+        .groupBy("first_id", "place")
         .agg(
             F.count("*").alias("n_raters"), F.count_if(F.col("rating") >= threshold).alias("n_liked"),
             F.avg("rating").alias("mean_rating"),
         )
+        .join(titles.where("movie_id = first_id").drop("movie_id"), ["first_id", "place"])
     )
     described = (
         movies.where("title is not null").select("title", F.explode_outer(clean_genres()).alias("token")).distinct()
@@ -50,6 +63,8 @@ def film_table(movies: DataFrame, valid: DataFrame, threshold: int = C.DEFAULT_L
     )
 
 
-def without_film(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Ratings of film ids that the catalogue does not list."""
-    return ratings.join(movies.select("movie_id"), "movie_id", "left_anti").select(*ratings.columns)
+def without_film(ratings: DataFrame, movies: DataFrame, also: Column | None = None) -> DataFrame:
+    """Ratings of film ids that the catalogue does not list, and all for which ``also`` holds."""
+    listed = movies.select(F.col("movie_id").alias("listed_id"))
+    known = F.col("movie_id") == F.col("listed_id")
+    return ratings.join(listed, known if also is None else known & ~also, "left_anti")

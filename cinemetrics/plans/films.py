@@ -6,6 +6,7 @@ import posixpath
 import secrets
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,11 +46,20 @@ def build_film_table(spark: SparkSession, data_dir: str) -> DataFrame:
     valid ratings of films that the catalogue does not list.  Each replaces its
     earlier version once it is complete.
     """
-    movies = read_movies(spark, data_dir)
-    valid, quarantine = quality.split_valid(read_all_ratings(spark, data_dir))
+    movies, ratings = read_movies(spark, data_dir), read_all_ratings(spark, data_dir)
     path = film_tables_path(spark, data_dir)
-    replace_table(quarantine, posixpath.join(path, "quarantine"))
-    replace_table(films.without_film(valid, movies), posixpath.join(path, "unknown"))
+    # The few rows of both side tables are found in one pass over the ratings.  Rebalancing
+    # them before they are kept lets Spark size the tasks that find them; doing so after
+    # spares one small file per task.
+    broken = quality.first_failed_rule().isNotNull()
+    apart = films.without_film(ratings, movies, also=broken).hint("rebalance").persist(StorageLevel.DISK_ONLY)
+    try:
+        unknown, quarantine = quality.split_valid(apart.hint("rebalance"))
+        replace_table(quarantine, posixpath.join(path, "quarantine"))
+        replace_table(unknown, posixpath.join(path, "unknown"))
+    finally:
+        apart.unpersist()
+    valid, _ = quality.split_valid(ratings)
     return replace_table(films.film_table(movies, valid), posixpath.join(path, "films"))
 
 

@@ -2,15 +2,17 @@
 
 import glob
 import math
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cinemetrics.operators.fair_scores import fair_scores
 from cinemetrics.operators.quality import split_valid
-from cinemetrics.operators.films import film_table
+from cinemetrics.operators.films import film_table, without_film
 from cinemetrics.plans import films
 from cinemetrics.sources.versions import complete_versions, replace_table
 from tests.oracle import assert_matches
@@ -94,6 +96,29 @@ def test_film_table_and_its_side_tables(spark, data_root, folder):
     assert_matches(stored["unknown"], f"SELECT * FROM {everything} WHERE {valid} AND movie_id NOT IN (SELECT movie_id FROM movies)", data_dir)
 
 
+def test_film_build_reads_ratings_twice(spark, small_dir, monkeypatch):
+    ratings = films.read_all_ratings(spark, small_dir)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def noted(user):
+        n_read.add(1)
+        return user
+
+    counted = ratings.withColumn("user_id", F.udf(noted, "long").asNondeterministic()("user_id"))
+    monkeypatch.setattr(films, "read_all_ratings", lambda *_: counted)
+    films.build_film_table(spark, small_dir)
+    # Once for both side tables, once for the films.
+    assert n_read.value == 2 * ratings.count()
+
+
+def test_ratings_set_apart_keep_nulls_and_repeats(spark):
+    rows = [(7, 1, 3, 10), (None, 1, 3, 10), (7, None, 3, 10), (7, 5, None, 10), (7, 5, 3, 10)] * 2
+    ratings, movies = spark.createDataFrame(rows, RATINGS), spark.createDataFrame([(1, "A", None), (1, "B", None)], MOVIES)
+    assert Counter(map(tuple, without_film(ratings, movies).collect())) == Counter(r for r in rows if r[1] != 1)
+    apart = without_film(ratings, movies, also=F.col("user_id").isNull())
+    assert Counter(map(tuple, apart.collect())) == Counter(r for r in rows if r[1] != 1 or r[0] is None)
+
+
 def test_film_rows_by_hand(spark):
     movies = [(1, "A (1999) ", " Drama|war| |WAR"), (2, "A (1999) ", "Comedy"), (1, "B", None), (3, None, "x"), (4, "C (12345)", "")]
     rows = [(7, 1, 3, 10), (7, 2, 8, 10), (7, 1, 9, 9), (8, 1, 7, 1), (8, 1, 2, 5), (9, 4, 11, 1)]
